@@ -69,3 +69,92 @@ def mart_product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_region_performance(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).mart_region_performance
+
+
+# Dashboard, for the opening filter set (whole date range, no filters).
+
+def _dash(spark: SparkSession, root: str):
+    from . import dashboard
+
+    wh = _wh(spark, root)
+    return dashboard, wh, dashboard.default_filters(wh)
+
+
+def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    from .dashboard import date_bounds as run
+
+    return run(_wh(spark, root))
+
+
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    from .dashboard import filter_options as run
+
+    return run(_wh(spark, root))
+
+
+def filtered_sales(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.filtered_sales(wh, f)
+
+
+def kpis(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.kpis_of(d.filtered_sales(wh, f))
+
+
+def monthly_performance(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.monthly_of(d.filtered_sales(wh, f))
+
+
+def sale_quality(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.sale_quality_of(d.filtered_sales(wh, f))
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.top_products_of(d.filtered_sales(wh, f))
+
+
+def top_regions(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.top_regions_of(d.filtered_sales(wh, f))
+
+
+def discount_performance(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.discount_performance_of(d.filtered_sales(wh, f))
+
+
+def dashboard_page(spark: SparkSession, root: str) -> DataFrame:
+    d, wh, f = _dash(spark, root)
+    return d.dashboard_page(wh, f)
+
+
+# Analyses.
+
+def _analysis(name: str, **kwargs):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from . import analyses
+
+        return getattr(analyses, name)(_wh(spark, root), **kwargs)
+
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} analysis over the source tables under ``root``."
+    return run
+
+
+segment_performance = _analysis("segment_performance")
+country_performance = _analysis("country_performance")
+market_monthly_growth = _analysis("market_monthly_growth")
+discount_band_by_category = _analysis("discount_band_by_category")
+sale_quality_by_market = _analysis("sale_quality_by_market")
+top_products_per_category = _analysis("top_products_per_category", k=5)
+unprofitable_products = _analysis("unprofitable_products")
+unknown_key_share = _analysis("unknown_key_share")
+yearly_performance = _analysis("yearly_performance")
+category_monthly_performance = _analysis("category_monthly_performance")
+weekday_performance = _analysis("weekday_performance")
+new_customers_by_month = _analysis("new_customers_by_month")
+top_customers = _analysis("top_customers", k=10)
