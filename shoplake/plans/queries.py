@@ -158,3 +158,24 @@ category_monthly_performance = _analysis("category_monthly_performance")
 weekday_performance = _analysis("weekday_performance")
 new_customers_by_month = _analysis("new_customers_by_month")
 top_customers = _analysis("top_customers", k=10)
+
+
+# Data quality.
+
+def _quality(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from . import quality
+
+        return getattr(quality, name)(_wh(spark, root))
+
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} result over the warehouse built from ``root``."
+    return run
+
+
+check_not_null = _quality("check_not_null")
+check_unique = _quality("check_unique")
+check_accepted_values = _quality("check_accepted_values")
+check_relationships = _quality("check_relationships")
+check_sales_values = _quality("check_sales_values")
+quality_report = _quality("quality_report")
