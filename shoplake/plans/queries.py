@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.tables import read_table
 from .warehouse import Warehouse
 
 
@@ -179,3 +180,31 @@ check_accepted_values = _quality("check_accepted_values")
 check_relationships = _quality("check_relationships")
 check_sales_values = _quality("check_sales_values")
 quality_report = _quality("quality_report")
+
+
+# Dashboard panels for every logged filter set.
+
+def _views(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from . import views
+
+        wh = _wh(spark, root)
+        return getattr(views, name)(wh, views.read_views(wh))
+
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} panel for every logged dashboard filter set under ``root``."
+    return run
+
+
+dashboard_view_kpis = _views("view_kpis")
+dashboard_view_monthly = _views("view_monthly")
+dashboard_view_sale_quality = _views("view_sale_quality")
+dashboard_view_discount_bands = _views("view_discount_bands")
+dashboard_view_top_products = _views("view_top_products")
+dashboard_view_top_regions = _views("view_top_regions")
+
+
+def popular_filter_sets(spark: SparkSession, root: str) -> DataFrame:
+    from .views import popular_filter_sets as run
+
+    return run(read_table(spark, root, "dashboard_views"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from decimal import Decimal
@@ -43,6 +44,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9) + 0.0
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return round(float(v), 6) + 0.0
     if isinstance(v, (list, tuple)):
