@@ -196,14 +196,17 @@ PANEL_COLUMNS = [
 ]
 
 
-PANEL_ORDER = {
-    "kpis": [],
-    "monthly_performance": [F.col("month").asc()],
-    "sale_quality": [F.col("sales_count").desc(), F.col("sale_quality").asc()],
-    "top_products": [F.col("revenue").desc_nulls_last(), F.col("product_code"), F.col("product_name"), F.col("category")],
-    "top_regions": [F.col("revenue").desc_nulls_last(), F.col("market"), F.col("country")],
-    "discount_performance": [F.col("band_order").asc()],
-}
+def _panel_order(name: str) -> list[Column]:
+    """Display order of a panel's rows."""
+    orders = {
+        "kpis": [F.lit(1)],
+        "monthly_performance": [F.col("month").asc()],
+        "sale_quality": [F.col("sales_count").desc(), F.col("sale_quality").asc()],
+        "top_products": [F.col("revenue").desc_nulls_last(), F.col("product_code"), F.col("product_name"), F.col("category")],
+        "top_regions": [F.col("revenue").desc_nulls_last(), F.col("market"), F.col("country")],
+        "discount_performance": [F.col("band_order").asc()],
+    }
+    return orders[name]
 
 
 def dashboard_page(wh: Warehouse, filters: DashboardFilters) -> DataFrame:
@@ -218,7 +221,7 @@ def dashboard_page(wh: Warehouse, filters: DashboardFilters) -> DataFrame:
     out = None
     for name, panel in PANELS.items():
         df = panel(selection)
-        order = PANEL_ORDER[name] or [F.lit(1)]
+        order = _panel_order(name)
         part = df.select(
             F.lit(name).alias("panel"),
             F.row_number().over(Window.orderBy(*order)).cast("int").alias("row_no"),

@@ -208,3 +208,38 @@ def popular_filter_sets(spark: SparkSession, root: str) -> DataFrame:
     from .views import popular_filter_sets as run
 
     return run(read_table(spark, root, "dashboard_views"))
+
+
+# Audits and approximate counts.
+
+def _audit(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from . import audit
+
+        return getattr(audit, name)(_wh(spark, root))
+
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} result over the source tables under ``root``."
+    return run
+
+
+latest_per_key = _audit("latest_per_key")
+dedup_summary = _audit("dedup_summary")
+load_audit = _audit("load_audit")
+revenue_reconciliation = _audit("revenue_reconciliation")
+approx_daily_counts = _audit("approx_daily_counts")
+approx_market_reach = _audit("approx_market_reach")
+
+
+# Business questions by metric and dimension names.
+
+def metric_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    from .metric_requests import metric_request_validation as run
+
+    return run(read_table(spark, root, "metric_requests"))
+
+
+def metric_query(spark: SparkSession, root: str) -> DataFrame:
+    from .metric_requests import metric_query as run
+
+    return run(_wh(spark, root), read_table(spark, root, "metric_requests"))

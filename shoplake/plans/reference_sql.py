@@ -70,5 +70,8 @@ def reference_sql(name: str) -> str:
 
     visit(name)
     ctes = [f"{n} as (\n{_body(n)}\n)" for n in order[:-1]]
+    body = _body(name)
+    if ctes and re.match(r"(?is)^with\s", body):
+        return "with " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     head = ("with " + ",\n".join(ctes) + "\n") if ctes else ""
-    return head + _body(name)
+    return head + body

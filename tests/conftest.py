@@ -56,7 +56,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return repr(row)
 
 
 def rows_of_spark(df):
