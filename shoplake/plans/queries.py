@@ -243,3 +243,60 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
     from .metric_requests import metric_query as run
 
     return run(_wh(spark, root), read_table(spark, root, "metric_requests"))
+
+
+# Loading, the checked build and analyst serving.  These write tables under
+# a new folder inside the session's shared checkpoint folder.
+
+def bronze_load(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import work_dir
+    from ..sources.bronze import bronze_load as load
+    from ..sources.tables import read_sources
+
+    return load(spark, read_sources(spark, root), work_dir(spark, "bronze"))
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import work_dir
+    from ..sources.bronze import bronze_load as load
+    from ..sources.bronze import read_bronze
+    from ..sources.tables import read_sources
+    from .build import build_warehouse
+
+    bronze_root = work_dir(spark, "bronze")
+    load(spark, read_sources(spark, root), bronze_root)
+    report, _ = build_warehouse(spark, read_bronze(spark, bronze_root), work_dir(spark, "gold"))
+    return report
+
+
+def _approved(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    from ..session import work_dir
+    from .serving import APPROVED_TABLES, publish_approved
+
+    wh = _wh(spark, root)
+    approved_root = work_dir(spark, "approved")
+    counts = publish_approved(spark, {n: wh.table(n) for n in APPROVED_TABLES}, approved_root)
+    return counts, approved_root
+
+
+def approved_tables_publish(spark: SparkSession, root: str) -> DataFrame:
+    counts, _ = _approved(spark, root)
+    return counts
+
+
+# An analyst question over the approved tables: revenue by year and market.
+ANALYST_EXAMPLE_SQL = """
+SELECT d.year, r.market, SUM(f.revenue) AS revenue, COUNT(DISTINCT f.order_id) AS orders
+FROM fct_sales f
+JOIN dim_date d ON f.order_date = d.date_day
+JOIN dim_region r ON f.region_code = r.region_code
+GROUP BY d.year, r.market
+ORDER BY revenue DESC, d.year, r.market
+"""
+
+
+def adhoc_query(spark: SparkSession, root: str) -> DataFrame:
+    from .serving import analyst_session, run_query
+
+    _, approved_root = _approved(spark, root)
+    return run_query(analyst_session(spark, approved_root), ANALYST_EXAMPLE_SQL)
