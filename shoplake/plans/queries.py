@@ -300,3 +300,43 @@ def adhoc_query(spark: SparkSession, root: str) -> DataFrame:
 
     _, approved_root = _approved(spark, root)
     return run_query(analyst_session(spark, approved_root), ANALYST_EXAMPLE_SQL)
+
+
+# Incremental and streaming maintenance.
+
+def sales_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import work_dir
+    from ..streaming.incremental import upsert_loads
+
+    return upsert_loads(spark, read_table(spark, root, "ecom_sales"), work_dir(spark, "sales-upsert"))
+
+
+def _stream_source(spark: SparkSession, root: str) -> DataFrame:
+    """The sales table's files under ``root`` read as a stream."""
+    from ..streaming.sales_stream import sales_stream
+
+    return sales_stream(spark, root, "ecom_sales.parquet")
+
+
+def sales_stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import work_dir
+    from ..streaming.sales_stream import run_silver_stream
+
+    base = work_dir(spark, "sales-stream")
+    return run_silver_stream(spark, _stream_source(spark, root), f"{base}/tables", f"{base}/checkpoint")
+
+
+def sales_stream_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import work_dir
+    from ..streaming.sales_stream import run_daily_metrics_stream
+
+    wh = _wh(spark, root)
+    base = work_dir(spark, "daily-stream")
+    return run_daily_metrics_stream(
+        spark,
+        _stream_source(spark, root),
+        wh.silver_product,
+        wh.silver_region,
+        f"{base}/tables",
+        f"{base}/checkpoint",
+    )

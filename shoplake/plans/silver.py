@@ -67,8 +67,11 @@ def silver_region(bronze: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales_columns(df: DataFrame) -> DataFrame:
-    """Cleaned sales columns of already-selected copies (invalid values kept)."""
+def clean_sales_columns(df: DataFrame, keep: dict[str, str] | None = None) -> DataFrame:
+    """Cleaned sales columns of already-selected copies (invalid values kept).
+
+    ``keep`` passes extra source columns through under new names.
+    """
     d = F.col("order_date")
     return df.select(
         F.col("row_id"),
@@ -87,6 +90,7 @@ def clean_sales_columns(df: DataFrame) -> DataFrame:
         (F.col("sales") - F.col("profit")).cast("decimal(18,2)").alias("estimated_cost"),
         ratio("profit", "sales", 4).alias("profit_margin"),
         F.col("_load_id").alias("load_id"),
+        *[F.col(src).alias(dst) for src, dst in (keep or {}).items()],
     )
 
 
