@@ -141,3 +141,29 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_time(load_id: F.Column) -> F.Column:
+    """A load id's time: its epoch seconds (before the dot) as a UTC timestamp."""
+    return F.timestamp_seconds(F.split(load_id, r"\.").getItem(0).cast("bigint"))
+
+
+def late_arrivals(wh: Warehouse, late_after_days: int = 7) -> DataFrame:
+    """Per order month, lines whose first copy was loaded long after the order date.
+
+    A line's delay is the number of days from its order date (latest copy) to
+    the day its first copy was loaded.  Lines without an order date are left
+    out.  Columns: month_start, sales_line_count, late_line_count, late_share
+    (4 places) and max_delay_days.
+    """
+    first_load = wh.ecom_sales.groupBy("row_id").agg(F.min("_load_id").alias("_first_load"))
+    lines = wh.silver_sales.where(F.col("order_date").isNotNull()).select("row_id", "order_date", "order_month")
+    delays = lines.join(first_load, "row_id", "inner").withColumn(
+        "_delay", F.datediff(F.to_date(load_time(F.col("_first_load"))), F.col("order_date"))
+    )
+    return delays.groupBy(F.col("order_month").alias("month_start")).agg(
+        m.line_count().alias("sales_line_count"),
+        F.count_if(F.col("_delay") > late_after_days).cast("bigint").alias("late_line_count"),
+        m.ratio(F.count_if(F.col("_delay") > late_after_days), F.count(F.lit(1)), 4).alias("late_share"),
+        F.max("_delay").cast("int").alias("max_delay_days"),
+    )

@@ -229,6 +229,7 @@ load_audit = _audit("load_audit")
 revenue_reconciliation = _audit("revenue_reconciliation")
 approx_daily_counts = _audit("approx_daily_counts")
 approx_market_reach = _audit("approx_market_reach")
+late_arrivals = _audit("late_arrivals")
 
 
 # Business questions by metric and dimension names.

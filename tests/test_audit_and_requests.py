@@ -17,6 +17,7 @@ NAMES = [
     "revenue_reconciliation",
     "metric_request_validation",
     "metric_query",
+    "late_arrivals",
 ]
 
 
