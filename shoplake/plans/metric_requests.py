@@ -97,7 +97,7 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
 
 
 def _dimension_values(df: DataFrame) -> DataFrame:
-    """Lines with every dimension as text and the filter columns."""
+    """Lines with every dimension as text (year, month, then the labels)."""
     d = F.col("order_date")
     return df.select(
         "order_date",
@@ -109,7 +109,6 @@ def _dimension_values(df: DataFrame) -> DataFrame:
         F.col("market").alias("d_market"),
         F.col("country").alias("d_country"),
         F.col("region").alias("d_region"),
-        *[F.col(c).alias(f"f_{c}") for c in FILTERS],
         "order_id",
         "customer_id",
         "quantity",
@@ -121,35 +120,80 @@ def _dimension_values(df: DataFrame) -> DataFrame:
 
 DIM_COLS = [f"d_{d}" for d in KNOWN_DIMENSIONS]
 FILTER_COLS = [f"f_{c}" for c in FILTERS]
+# Bit of each filter's dimension in the dimension mask.
+FILTER_DIM_BITS = [1 << KNOWN_DIMENSIONS.index(c) for c in FILTERS]
+MEASURES = ["lines", "units", "revenue", "profit", "discounted"]
+MEASURE_COLUMNS = [*MEASURES, "orders", "customers"]
 
 
-def _subsets(cells: DataFrame, pairs: DataFrame, keep: list[str]) -> DataFrame:
-    """Cells restated for every (dimension mask, filter mask) pair in use.
+def _with_key_masks(req: DataFrame) -> DataFrame:
+    """Adds ``keys``: the request's dimensions plus its filtered dimensions (bits)."""
+    fbits = reduce(
+        lambda a, b: a + b,
+        [F.when(F.col(f).isNotNull(), F.lit(bit)).otherwise(F.lit(0)) for f, bit in zip(FILTER_COLS, FILTER_DIM_BITS)],
+    )
+    return req.withColumn("keys", F.col("mask").bitwiseOR(fbits).cast("int"))
+
+
+def _masked(c: str, mask_col: str, bit: int) -> Column:
+    return F.when(F.col(mask_col).bitwiseAND(bit) != 0, F.col(c))
+
+
+def _key_cells(df: DataFrame, key_masks: list[int], extra: list[str]) -> DataFrame:
+    """Rows restated once per key mask in use, dimensions outside the mask NULL.
 
-    Columns outside a pair's masks become NULL.  The pairs table holds at most
-    2^8 x 2^3 rows (one per subset pair), so it is broadcast.
+    The key masks are subsets of the eight dimensions (at most 256 values),
+    known on the driver, so the restatement is a literal ``explode``.
     """
-    variants = F.explode(F.array(*[F.lit(g) for g in range(1 << len(FILTERS))])).alias("gid")
-    expanded = cells.select("*", variants).join(F.broadcast(pairs), "gid", "inner")
+    expanded = df.select("*", F.explode(F.array(*[F.lit(k) for k in key_masks])).alias("keys"))
     return expanded.select(
-        "mask",
-        "gid",
-        *keep,
-        *[F.when((F.col("mask").bitwiseAND(1 << i)) != 0, F.col(c)).alias(c) for i, c in enumerate(DIM_COLS)],
-        *[F.when((F.col("gid").bitwiseAND(1 << i)) != 0, F.col(c)).alias(c) for i, c in enumerate(FILTER_COLS)],
+        "keys", *extra, *[_masked(c, "keys", 1 << i).alias(c) for i, c in enumerate(DIM_COLS)]
     )
 
 
-def _match(cells: DataFrame, requests: DataFrame, day: str, within: Column) -> DataFrame:
-    c, r = cells.alias("c"), requests.alias("r")
-    cond = [F.col("c.mask") == F.col("r.mask"), F.col("c.gid") == F.col("r.gid")] + [
-        F.col(f"c.{x}").eqNullSafe(F.col(f"r.{x}")) for x in FILTER_COLS
+def _filter_variants(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Cells joined to the filter subsets used with their key mask, with masked filter values.
+
+    ``pairs`` has one row per (key mask, filter mask) in use, at most 2^8 x 2^3.
+    """
+    joined = cells.join(F.broadcast(pairs), "keys", "inner")
+    fvals = [
+        F.when(F.col("gid").bitwiseAND(1 << i) != 0, F.col(f"d_{c}")).alias(f"f_{c}") for i, c in enumerate(FILTERS)
     ]
-    keep = [x for x in cells.columns if x not in ("mask", "gid", *FILTER_COLS)]
+    return joined.select("*", *fvals)
+
+
+def _request_bins(req: DataFrame, lo, hi) -> DataFrame:
+    """Each request once per month its range touches (open sides clamped to the data).
+
+    Requests with both sides open also get the NULL bin for lines without a date.
+    """
+    start = F.trunc(F.coalesce(F.col("start_date"), F.lit(lo)), "month")
+    end = F.trunc(F.coalesce(F.col("end_date"), F.lit(hi)), "month")
+    months = F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month"))).otherwise(F.array().cast("array<date>"))
+    open_both = F.col("start_date").isNull() & F.col("end_date").isNull()
+    bins = F.when(open_both, F.concat(months, F.array(F.lit(None).cast("date")))).otherwise(months)
+    return req.withColumn("_bin", F.explode(bins))
+
+
+def _match(cells: DataFrame, requests: DataFrame, day: str, within: Column) -> DataFrame:
+    """Cells of each request's key and filter masks, month and filter values, in range."""
+    c = cells.withColumn("_bin", F.trunc(day, "month")).alias("c")
+    r = requests.alias("r")
+    cond = [
+        F.col("c.keys") == F.col("r.keys"),
+        F.col("c.gid") == F.col("r.gid"),
+        F.col("c._bin").eqNullSafe(F.col("r._bin")),
+    ] + [F.col(f"c.{x}").eqNullSafe(F.col(f"r.{x}")) for x in FILTER_COLS]
+    keep = [x for x in cells.columns if x not in ("keys", "gid", *FILTER_COLS)]
     return (
         c.join(r, cond, "inner")
         .where(within)
-        .select(F.col("r.request_id").alias("request_id"), *[F.col(f"c.{x}").alias(x) for x in keep])
+        .select(
+            F.col("r.request_id").alias("request_id"),
+            F.col("r.mask").alias("mask"),
+            *[F.col(f"c.{x}").alias(x) for x in keep],
+        )
     )
 
 
@@ -158,41 +202,62 @@ def _in_range(day: Column) -> Column:
     return (start.isNull() | (day >= start)) & (end.isNull() | (day <= end))
 
 
+def _group_keys() -> list[Column]:
+    """Grouping values of a request: its own dimensions only (filtered ones dropped)."""
+    return [_masked(c, "mask", 1 << i).alias(c) for i, c in enumerate(DIM_COLS)]
+
+
 def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
-    """One row per accepted request, group and distinct metric, with its value."""
-    req = accepted_requests(requests)
+    """One row per accepted request, group and distinct metric, with its value.
+
+    Lines are first reduced to fine cells (day x all dimensions); each key
+    mask in use (a request's dimensions plus its filtered dimensions) gets its
+    own cells, restated for the filter subsets used with it, and requests join
+    the cells of their masks by equality on masks, filter values and month.
+    """
+    req = _with_key_masks(accepted_requests(requests))
     lines = _dimension_values(enriched_sales(wh))
-    req_keys = req.select("request_id", "mask", "gid", "start_date", "end_date", *FILTER_COLS)
+    bounds = lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    bins = _request_bins(req, lo, hi) if lo is not None else req.withColumn("_bin", F.lit(None).cast("date"))
+    req_keys = bins.select("request_id", "mask", "keys", "gid", "_bin", "start_date", "end_date", *FILTER_COLS)
 
     # Additive measures.
-    pairs = req.select("mask", "gid").distinct()
-    fine = lines.groupBy("order_date", *DIM_COLS, *FILTER_COLS).agg(
+    pairs = req.select("keys", "gid").distinct()
+    key_masks = sorted(r["keys"] for r in pairs.select("keys").distinct().collect())
+    fine = lines.groupBy("order_date", *DIM_COLS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
         F.sum(F.col("discount") * F.col("revenue")).alias("discounted"),
     )
-    measures = ["lines", "units", "revenue", "profit", "discounted"]
-    cells = _subsets(fine, pairs, ["order_date", *measures]).groupBy("mask", "gid", "order_date", *DIM_COLS, *FILTER_COLS).agg(
-        *[F.sum(c).alias(c) for c in measures]
+    cells = (
+        _key_cells(fine, key_masks, ["order_date", *MEASURES])
+        .groupBy("keys", "order_date", *DIM_COLS)
+        .agg(*[F.sum(c).alias(c) for c in MEASURES])
     )
-    matched = _match(cells, req_keys, "order_date", _in_range(F.col("c.order_date")))
-    sums = matched.groupBy("request_id", *DIM_COLS).agg(*[F.sum(c).alias(c) for c in measures])
+    matched = _match(_filter_variants(cells, pairs), req_keys, "order_date", _in_range(F.col("c.order_date")))
+    sums = matched.groupBy("request_id", *_group_keys()).agg(*[F.sum(c).alias(c) for c in MEASURES])
 
     # Distinct orders and customers, only for requests that ask for them.
     wants = F.arrays_overlap(F.col("metrics"), F.array(*[F.lit(x) for x in sorted(DISTINCT_METRICS)]))
     dreq = req.where(wants)
-    dkeys = dreq.select("request_id", "mask", "gid", "start_date", "end_date", *FILTER_COLS)
-    dpairs = dreq.select("mask", "gid").distinct()
-    counts = None
+    dpairs = dreq.select("keys", "gid").distinct()
+    dmasks = sorted(r["keys"] for r in dpairs.select("keys").distinct().collect())
+    dkeys = req_keys.join(dreq.select("request_id"), "request_id", "left_semi")
+    per_group = sums
     for entity, out in (("order_id", "orders"), ("customer_id", "customers")):
-        c = _distinct_counts(lines, dpairs, dkeys, entity, out)
-        counts = c if counts is None else _join_nullsafe(counts, c, ["request_id", *DIM_COLS], "full")
-    per_group = _join_nullsafe(sums, counts, ["request_id", *DIM_COLS], "left")
+        if dmasks:
+            counts = _distinct_counts(lines, dmasks, dpairs, dkeys, entity, out)
+            per_group = _join_nullsafe(per_group, counts, ["request_id", *DIM_COLS], "full")
+        else:
+            per_group = per_group.withColumn(out, F.lit(None).cast("bigint"))
 
     # Requests without dimensions always have their one group.
-    empty = req.where(F.col("mask") == 0).select("request_id", *[F.lit(None).cast("string").alias(c) for c in DIM_COLS])
+    empty = req.where(F.col("mask") == 0).select(
+        "request_id", *[F.lit(None).cast("string").alias(c) for c in DIM_COLS]
+    )
     per_group = _join_nullsafe(per_group, empty, ["request_id", *DIM_COLS], "full")
 
     answered = per_group.join(req.select("request_id", "dims", "metrics"), "request_id", "inner")
@@ -208,7 +273,9 @@ def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
         "sales_lines": F.coalesce(F.col("lines"), F.lit(0)).cast("double"),
     }
     metric = F.col("metric")
-    value = reduce(lambda acc, kv: acc.when(metric == kv[0], kv[1]), list(value_of.items())[1:], F.when(metric == "revenue", value_of["revenue"]))
+    value = F.when(metric == "revenue", value_of["revenue"])
+    for name, expr in list(value_of.items())[1:]:
+        value = value.when(metric == name, expr)
 
     def dim_value(d: Column) -> Column:
         expr = F.when(d == KNOWN_DIMENSIONS[0], F.col(DIM_COLS[0]))
@@ -224,9 +291,6 @@ def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
     ).select("request_id", "dimension_values", "metric", value.alias("value"))
 
 
-MEASURE_COLUMNS = ["lines", "units", "revenue", "profit", "discounted", "orders", "customers"]
-
-
 def _join_nullsafe(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     """Join on ``on`` with NULL equal to NULL, keeping one copy of the keys."""
     lcols = [x for x in left.columns if x not in on]
@@ -238,28 +302,26 @@ def _join_nullsafe(left: DataFrame, right: DataFrame, on: list[str], how: str) -
     return joined.select(*keys, *[F.col(f"a.{x}").alias(x) for x in lcols], *[F.col(f"b.{x}").alias(x) for x in rcols])
 
 
-def _distinct_counts(lines: DataFrame, pairs: DataFrame, requests: DataFrame, entity: str, out: str) -> DataFrame:
+def _distinct_counts(
+    lines: DataFrame, key_masks: list[int], pairs: DataFrame, requests: DataFrame, entity: str, out: str
+) -> DataFrame:
     """Exact distinct ``entity`` per request group as N1 - N2 over day cells."""
-    active = (
-        lines.where(F.col(entity).isNotNull())
-        .select("order_date", *DIM_COLS, *FILTER_COLS, entity)
-        .distinct()
-    )
-    active = _subsets(active, pairs, ["order_date", entity]).distinct()
+    active = lines.where(F.col(entity).isNotNull()).select("order_date", *DIM_COLS, entity).distinct()
+    active = _key_cells(active, key_masks, ["order_date", entity]).distinct()
     # NULL days sort last, so a NULL day's predecessor is a real day and the
     # pair is only counted when both range sides are open.
-    w = Window.partitionBy("mask", "gid", *DIM_COLS, *FILTER_COLS, entity).orderBy(F.col("order_date").asc_nulls_last())
+    w = Window.partitionBy("keys", *DIM_COLS, entity).orderBy(F.col("order_date").asc_nulls_last())
     active = active.withColumn("_prev", F.lag("order_date").over(w))
-    day_cells = active.groupBy("mask", "gid", "order_date", *DIM_COLS, *FILTER_COLS).agg(F.count(F.lit(1)).alias("_n"))
+    day_cells = active.groupBy("keys", "order_date", *DIM_COLS).agg(F.count(F.lit(1)).alias("_n"))
     pair_cells = (
         active.where(F.col("_prev").isNotNull())
-        .groupBy("mask", "gid", "_prev", "order_date", *DIM_COLS, *FILTER_COLS)
+        .groupBy("keys", "_prev", "order_date", *DIM_COLS)
         .agg(F.count(F.lit(1)).alias("_pairs"))
     )
-    n1 = _match(day_cells, requests, "order_date", _in_range(F.col("c.order_date")))
-    n1 = n1.groupBy("request_id", *DIM_COLS).agg(F.sum("_n").alias("_n1"))
+    n1 = _match(_filter_variants(day_cells, pairs), requests, "order_date", _in_range(F.col("c.order_date")))
+    n1 = n1.groupBy("request_id", *_group_keys()).agg(F.sum("_n").alias("_n1"))
     both_in = _in_range(F.col("c._prev")) & _in_range(F.col("c.order_date"))
-    n2 = _match(pair_cells, requests, "_prev", both_in)
-    n2 = n2.groupBy("request_id", *DIM_COLS).agg(F.sum("_pairs").alias("_n2"))
+    n2 = _match(_filter_variants(pair_cells, pairs), requests, "_prev", both_in)
+    n2 = n2.groupBy("request_id", *_group_keys()).agg(F.sum("_pairs").alias("_n2"))
     joined = _join_nullsafe(n1, n2, ["request_id", *DIM_COLS], "left")
     return joined.select("request_id", *DIM_COLS, (F.col("_n1") - F.coalesce(F.col("_n2"), F.lit(0))).alias(out))
