@@ -207,9 +207,12 @@ def _group_keys() -> list[Column]:
     return [_masked(c, "mask", 1 << i).alias(c) for i, c in enumerate(DIM_COLS)]
 
 
-def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
+def _metric_query_by_labels(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per accepted request, group and distinct metric, with its value.
 
+    Works on the dimension labels themselves; used when the labels are too
+    many to pack into one integer key.
+
     Lines are first reduced to fine cells (day x all dimensions); each key
     mask in use (a request's dimensions plus its filtered dimensions) gets its
     own cells, restated for the filter subsets used with it, and requests join
@@ -325,3 +328,241 @@ def _distinct_counts(
     n2 = n2.groupBy("request_id", *_group_keys()).agg(F.sum("_pairs").alias("_n2"))
     joined = _join_nullsafe(n1, n2, ["request_id", *DIM_COLS], "left")
     return joined.select("request_id", *DIM_COLS, (F.col("_n1") - F.coalesce(F.col("_n2"), F.lit(0))).alias(out))
+
+
+# Packed-key evaluation.  Each dimension's labels get dense codes (0 stands
+# for NULL); the eight codes of a cell are packed into one 64-bit key, so
+# restating a cell for a key mask is one bitwise AND and every grouping and
+# join runs on primitive keys.
+
+
+class DimensionCodec:
+    """Dense codes for the labels of the eight dimensions, packed into a long."""
+
+    def __init__(self, dictionaries: dict[str, DataFrame], bits: list[int]):
+        self.dictionaries = dictionaries
+        self.bits = bits
+        self.offsets = [sum(bits[:i]) for i in range(len(bits))]
+        self.fields = [((1 << b) - 1) << o for b, o in zip(bits, self.offsets)]
+
+    MAX_BITS = 62
+
+    @classmethod
+    def build(cls, lines: DataFrame) -> "DimensionCodec | None":
+        counts = lines.agg(*[F.count_distinct(c).alias(c) for c in DIM_COLS]).first()
+        bits = [max(1, int(counts[c]).bit_length()) for c in DIM_COLS]
+        if sum(bits) > cls.MAX_BITS:
+            return None
+        dictionaries = {}
+        for c in DIM_COLS:
+            values = lines.select(F.col(c).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+            # One row per label of one dimension; the ordering window runs over that small set.
+            dictionaries[c] = values.withColumn("_code", F.dense_rank().over(Window.orderBy("_v")).cast("long"))
+        return cls(dictionaries, bits)
+
+    def mask_bits(self, mask: int) -> int:
+        return sum(f for i, f in enumerate(self.fields) if mask >> i & 1)
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Replace the eight label columns by one packed ``key``."""
+        out = df
+        for c, o in zip(DIM_COLS, self.offsets):
+            d = self.dictionaries[c].select(F.col("_v").alias(f"_v_{c}"), F.col("_code").alias(f"_c_{c}"))
+            out = out.join(d, out[c] == d[f"_v_{c}"], "left").drop(f"_v_{c}")
+        key = None
+        for c, o in zip(DIM_COLS, self.offsets):
+            part = F.shiftleft(F.coalesce(F.col(f"_c_{c}"), F.lit(0).cast("long")), o)
+            key = part if key is None else key.bitwiseOR(part)
+        return out.withColumn("key", key).drop(*DIM_COLS, *[f"_c_{c}" for c in DIM_COLS])
+
+    def filter_key(self, req: DataFrame) -> DataFrame:
+        """Adds ``fkey``: the request's filter values packed; -1 if a value is unknown."""
+        out = req
+        for f in FILTERS:
+            c = f"d_{f}"
+            d = self.dictionaries[c].select(F.col("_v").alias(f"_fv_{f}"), F.col("_code").alias(f"_fc_{f}"))
+            out = out.join(d, out[f"f_{f}"] == d[f"_fv_{f}"], "left").drop(f"_fv_{f}")
+        unknown = reduce(
+            lambda a, b: a | b, [F.col(f"f_{f}").isNotNull() & F.col(f"_fc_{f}").isNull() for f in FILTERS]
+        )
+        packed = None
+        for f in FILTERS:
+            i = DIM_COLS.index(f"d_{f}")
+            part = F.shiftleft(F.coalesce(F.col(f"_fc_{f}"), F.lit(0).cast("long")), self.offsets[i])
+            packed = part if packed is None else packed.bitwiseOR(part)
+        fkey = F.when(unknown, F.lit(-1).cast("long")).otherwise(packed)
+        return out.withColumn("fkey", fkey).drop(*[f"_fc_{f}" for f in FILTERS])
+
+    def filter_bits(self, gid: int) -> int:
+        return sum(self.fields[DIM_COLS.index(f"d_{f}")] for j, f in enumerate(FILTERS) if gid >> j & 1)
+
+    def decode(self, df: DataFrame, key: str = "key") -> DataFrame:
+        """Replace a packed key by the eight label columns (NULL for code 0)."""
+        out = df
+        for c, b, o in zip(DIM_COLS, self.bits, self.offsets):
+            code = F.shiftright(F.col(key), o).bitwiseAND(F.lit((1 << b) - 1))
+            out = out.withColumn(f"_c_{c}", code)
+        for c in DIM_COLS:
+            d = self.dictionaries[c].select(F.col("_v").alias(c), F.col("_code").alias(f"_d_{c}"))
+            out = out.join(d, out[f"_c_{c}"] == d[f"_d_{c}"], "left").drop(f"_d_{c}")
+        return out.drop(key, *[f"_c_{c}" for c in DIM_COLS])
+
+
+def _packed_cells(df: DataFrame, codec: DimensionCodec, key_masks: list[int], extra: list[str]) -> DataFrame:
+    """Rows restated once per key mask in use (a literal explode and a bitwise AND)."""
+    variants = F.array(
+        *[F.struct(F.lit(k).alias("keys"), F.lit(codec.mask_bits(k)).cast("long").alias("bits")) for k in key_masks]
+    )
+    out = df.select(*extra, "key", F.explode(variants).alias("_v"))
+    return out.select(F.col("_v.keys").alias("keys"), *extra, F.col("key").bitwiseAND(F.col("_v.bits")).alias("key"))
+
+
+def _packed_variants(cells: DataFrame, pairs: DataFrame, codec: DimensionCodec) -> DataFrame:
+    """Cells joined to the filter subsets used with their key mask, with their filter key."""
+    fbits = pairs.select(
+        "keys",
+        "gid",
+        reduce(
+            lambda a, b: a + b,
+            [F.when(F.col("gid") == g, F.lit(codec.filter_bits(g))).otherwise(F.lit(0)) for g in range(1 << len(FILTERS))],
+        ).cast("long").alias("_fbits"),
+    )
+    joined = cells.join(F.broadcast(fbits), "keys", "inner")
+    return joined.withColumn("fkey", F.col("key").bitwiseAND(F.col("_fbits"))).drop("_fbits")
+
+
+def _packed_match(cells: DataFrame, requests: DataFrame, day: str, within: Column, codec: DimensionCodec) -> DataFrame:
+    c = cells.withColumn("_bin", F.trunc(day, "month")).alias("c")
+    r = requests.alias("r")
+    cond = [
+        F.col("c.keys") == F.col("r.keys"),
+        F.col("c.gid") == F.col("r.gid"),
+        F.col("c.fkey") == F.col("r.fkey"),
+        F.col("c._bin").eqNullSafe(F.col("r._bin")),
+    ]
+    keep = [x for x in cells.columns if x not in ("keys", "gid", "fkey", "key")]
+    return (
+        c.join(r, cond, "inner")
+        .where(within)
+        .select(
+            F.col("r.request_id").alias("request_id"),
+            F.col("c.key").bitwiseAND(F.col("r.group_bits")).alias("key"),
+            *[F.col(f"c.{x}").alias(x) for x in keep],
+        )
+    )
+
+
+def _packed_distinct(enc: DataFrame, codec, key_masks, pairs, requests, entity: str, out: str) -> DataFrame:
+    active = enc.where(F.col(entity).isNotNull()).select("order_date", "key", entity).distinct()
+    active = _packed_cells(active, codec, key_masks, ["order_date", entity]).distinct()
+    # NULL days sort last, so a NULL day's predecessor is a real day and the
+    # pair is only counted when both range sides are open.
+    w = Window.partitionBy("keys", "key", entity).orderBy(F.col("order_date").asc_nulls_last())
+    active = active.withColumn("_prev", F.lag("order_date").over(w))
+    day_cells = active.groupBy("keys", "key", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    pair_cells = (
+        active.where(F.col("_prev").isNotNull())
+        .groupBy("keys", "key", "_prev", "order_date")
+        .agg(F.count(F.lit(1)).alias("_pairs"))
+    )
+    n1 = _packed_match(
+        _packed_variants(day_cells, pairs, codec), requests, "order_date", _in_range(F.col("c.order_date")), codec
+    )
+    n1 = n1.groupBy("request_id", "key").agg(F.sum("_n").alias("_n1"))
+    both_in = _in_range(F.col("c._prev")) & _in_range(F.col("c.order_date"))
+    n2 = _packed_match(_packed_variants(pair_cells, pairs, codec), requests, "_prev", both_in, codec)
+    n2 = n2.groupBy("request_id", "key").agg(F.sum("_pairs").alias("_n2"))
+    joined = n1.join(n2, ["request_id", "key"], "left")
+    return joined.select("request_id", "key", (F.col("_n1") - F.coalesce(F.col("_n2"), F.lit(0))).alias(out))
+
+
+def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """One row per accepted request, group and distinct metric, with its value.
+
+    Lines are reduced to fine cells (day x all dimensions) whose labels are
+    packed into one integer key; each key mask in use (a request's dimensions
+    plus its filtered dimensions) gets its own cells, restated for the filter
+    subsets used with it, and requests join the cells of their masks by
+    equality on masks, filter key and month, with a residual day filter.
+    """
+    lines = _dimension_values(enriched_sales(wh))
+    codec = DimensionCodec.build(lines)
+    if codec is None:
+        return _metric_query_by_labels(wh, requests)
+    req = _with_key_masks(accepted_requests(requests))
+    group_bits = reduce(
+        lambda a, b: a + b,
+        [F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.lit(f)).otherwise(F.lit(0)) for i, f in enumerate(codec.fields)],
+    ).cast("long")
+    req = codec.filter_key(req).withColumn("group_bits", group_bits)
+    bounds = lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    bins = _request_bins(req, lo, hi) if lo is not None else req.withColumn("_bin", F.lit(None).cast("date"))
+    req_keys = bins.select("request_id", "keys", "gid", "fkey", "group_bits", "_bin", "start_date", "end_date")
+
+    enc = codec.encode(lines)
+    pairs = req.select("keys", "gid").distinct()
+    key_masks = sorted(r["keys"] for r in pairs.select("keys").distinct().collect())
+    fine = enc.groupBy("order_date", "key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"),
+        F.sum(F.col("discount") * F.col("revenue")).alias("discounted"),
+    )
+    cells = (
+        _packed_cells(fine, codec, key_masks, ["order_date", *MEASURES])
+        .groupBy("keys", "order_date", "key")
+        .agg(*[F.sum(c).alias(c) for c in MEASURES])
+    )
+    matched = _packed_match(
+        _packed_variants(cells, pairs, codec), req_keys, "order_date", _in_range(F.col("c.order_date")), codec
+    )
+    per_group = matched.groupBy("request_id", "key").agg(*[F.sum(c).alias(c) for c in MEASURES])
+
+    wants = F.arrays_overlap(F.col("metrics"), F.array(*[F.lit(x) for x in sorted(DISTINCT_METRICS)]))
+    dreq = req.where(wants)
+    dpairs = dreq.select("keys", "gid").distinct()
+    dmasks = sorted(r["keys"] for r in dpairs.select("keys").distinct().collect())
+    dkeys = req_keys.join(dreq.select("request_id"), "request_id", "left_semi")
+    for entity, out in (("order_id", "orders"), ("customer_id", "customers")):
+        if dmasks:
+            counts = _packed_distinct(enc, codec, dmasks, dpairs, dkeys, entity, out)
+            per_group = per_group.join(counts, ["request_id", "key"], "full")
+        else:
+            per_group = per_group.withColumn(out, F.lit(None).cast("bigint"))
+
+    # Requests without dimensions always have their one group (key 0).
+    empty = req.where(F.col("mask") == 0).select("request_id", F.lit(0).cast("long").alias("key"))
+    per_group = per_group.join(empty, ["request_id", "key"], "full")
+    per_group = codec.decode(per_group)
+
+    answered = per_group.join(req.select("request_id", "dims", "metrics"), "request_id", "inner")
+    value_of = {
+        "revenue": F.col("revenue").cast("double"),
+        "profit": F.col("profit").cast("double"),
+        "margin": m.ratio("profit", "revenue", 4),
+        "units": F.coalesce(F.col("units"), F.lit(0)).cast("double"),
+        "orders": F.coalesce(F.col("orders"), F.lit(0)).cast("double"),
+        "customers": F.coalesce(F.col("customers"), F.lit(0)).cast("double"),
+        "average_order_value": m.ratio("revenue", "orders", 2),
+        "weighted_discount": m.ratio("discounted", "revenue", 4),
+        "sales_lines": F.coalesce(F.col("lines"), F.lit(0)).cast("double"),
+    }
+    metric = F.col("metric")
+    value = F.when(metric == "revenue", value_of["revenue"])
+    for name, expr in list(value_of.items())[1:]:
+        value = value.when(metric == name, expr)
+
+    def dim_value(d: Column) -> Column:
+        expr = F.when(d == KNOWN_DIMENSIONS[0], F.col(DIM_COLS[0]))
+        for name, col in zip(KNOWN_DIMENSIONS[1:], DIM_COLS[1:]):
+            expr = expr.when(d == name, F.col(col))
+        return expr
+
+    return answered.select(
+        "request_id",
+        F.transform("dims", dim_value).alias("dimension_values"),
+        F.explode("metrics").alias("metric"),
+        *MEASURE_COLUMNS,
+    ).select("request_id", "dimension_values", "metric", value.alias("value"))
