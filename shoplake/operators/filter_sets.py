@@ -7,18 +7,20 @@ over the sales lines costs (sets x lines).  Instead the lines are reduced to
 output key.  Every cell is stored in eight variants, one per subset of the
 filter columns (the others masked to NULL and marked by a bit mask ``gid``),
 so a set with any mix of given and open filters matches cells by plain
-equality.  Sets are expanded to the months they cover, which makes the date
-range an equi-join on (gid, filter values, month) plus a residual day filter.
-The cells are bounded by calendar days x filter values x output keys, not by
-the number of lines, so the join grows with the number of sets only.
+equality.  A set's range is split into whole months, read from month cells, and at
+most two partly covered edge months, read from day cells with a residual day
+filter; both are equi-joins on (gid, filter values, month).  The cells are
+bounded by calendar days x filter values x output keys, not by the number of
+lines, and a set touches about one cell per month and key.
 
 Distinct counts (orders, customers) are not additive over days.  They are
 computed exactly as N1 - N2, where for every entity active in a slice:
 
 * N1 counts its active days inside the range (an additive day cell), and
 * N2 counts its pairs of consecutive active days (p, d) with both inside
-  the range; such pairs are aggregated to (slice, p, d) counts, which again
-  are bounded by the calendar, not by the data volume.
+  the range; such pairs are aggregated to (slice, p, d) counts, and for
+  whole months to (slice, month of p, month of d) counts, which again are
+  bounded by the calendar, not by the data volume.
 
 An entity with m >= 1 active days in the range contributes m - (m - 1) = 1.
 """
@@ -77,21 +79,92 @@ def _variants(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def _months(sets: DataFrame) -> DataFrame:
-    """Each set once per month its range touches."""
-    return sets.withColumn(
-        "_bin",
-        F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month"))),
+def _spans(sets: DataFrame) -> DataFrame:
+    """Split each set's range into whole months and its partly covered edge months."""
+    a, b = F.col("start_date"), F.col("end_date")
+    # Guarded so that the sequence is never built for a reversed range, even
+    # if the optimizer evaluates it before the filter that drops such sets.
+    months = F.when(
+        a <= b, F.sequence(F.trunc(a, "month"), F.trunc(b, "month"), F.expr("interval 1 month"))
+    ).otherwise(F.array().cast("array<date>"))
+
+    def inside(mo: Column) -> Column:
+        return (mo >= a) & (F.last_day(mo) <= b)
+
+    return sets.withColumns(
+        {"_full": F.filter(months, inside), "_edges": F.filter(months, lambda mo: ~inside(mo))}
+    )
+
+
+def _join(cells: DataFrame, sets: DataFrame, bin_of: Column, within: Column | None) -> DataFrame:
+    """Cells joined to the sets of their slice whose ``_bin`` month equals ``bin_of``."""
+    c = cells.withColumn("_cbin", bin_of).alias("c")
+    r = sets.alias("r")
+    cond = [F.col("c.gid") == F.col("r.gid"), F.col("c._cbin") == F.col("r._bin")] + [
+        F.col(f"c.{x}").eqNullSafe(F.col(f"r.{x}")) for x in SLICE
+    ]
+    joined = c.join(r, cond, "inner")
+    if within is not None:
+        joined = joined.where(within)
+    keep = [x for x in cells.columns if x not in ("gid", *SLICE)]
+    return joined.select(*[F.col(f"r.{x}").alias(x) for x in SET_COLUMNS], *[F.col(f"c.{x}").alias(x) for x in keep])
+
+
+def _sum_in_ranges(day_cells: DataFrame, sets: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Per set and key, sums of day cells inside the set's range.
+
+    Whole months read month cells; only the (at most two) edge months read
+    day cells, so a set touches about one cell per month, not one per day.
+    """
+    spans = _spans(sets)
+    month_cells = day_cells.groupBy("gid", *SLICE, F.trunc(DATE, "month").alias("_month"), *keys).agg(
+        *[F.sum(n).alias(n) for n in names]
+    )
+    whole = _join(month_cells, spans.select("*", F.explode("_full").alias("_bin")), F.col("_month"), None)
+    edge = _join(
+        day_cells,
+        spans.select("*", F.explode("_edges").alias("_bin")),
+        F.trunc(DATE, "month"),
+        F.col(f"c.{DATE}").between(F.col("r.start_date"), F.col("r.end_date")),
     )
+    cols = [*SET_COLUMNS, *keys, *names]
+    return whole.select(*cols).unionByName(edge.select(*cols)).groupBy(*SET_COLUMNS, *keys).agg(
+        *[F.sum(n).alias(n) for n in names]
+    )
+
 
+def _pairs_in_ranges(pairs: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
+    """Per set and key, consecutive active-day pairs (p, d) with start <= p and d <= end.
 
-def _match(cells: DataFrame, sets: DataFrame, day: str, within: Column) -> DataFrame:
-    """Cells joined to the sets whose slice and month they fall in, filtered by ``within``."""
-    binned = _months(sets)
-    c = cells.withColumn("_bin", F.trunc(day, "month"))
-    cond = [c["gid"] == binned["gid"], c["_bin"] == binned["_bin"]] + [c[x].eqNullSafe(binned[x]) for x in SLICE]
-    joined = c.join(binned, cond, "inner")
-    return joined.select(*[binned[x] for x in SET_COLUMNS], *[c[x] for x in c.columns if x not in ("gid", "_bin", *SLICE)]).where(within)
+    A pair is counted once: by the day cells of p's month when that month is
+    an edge month; by the day cells of d's month when only d's month is an
+    edge month; otherwise by month-pair cells, whose number is bounded by the
+    months of the calendar squared.
+    """
+    spans = _spans(sets)
+    edges = spans.select("*", F.explode("_edges").alias("_bin"))
+    inside = (F.col("c._prev") >= F.col("r.start_date")) & (F.col(f"c.{DATE}") <= F.col("r.end_date"))
+    by_prev = _join(pairs, edges, F.trunc("_prev", "month"), inside)
+    by_day = _join(
+        pairs, edges, F.trunc(DATE, "month"), inside & ~F.array_contains(F.col("r._edges"), F.trunc(F.col("c._prev"), "month"))
+    )
+    month_pairs = pairs.groupBy(
+        "gid", *SLICE, *keys, F.trunc("_prev", "month").alias("_pm"), F.trunc(DATE, "month").alias("_dm")
+    ).agg(F.sum("_pairs").alias("_pairs"))
+    whole = _join(
+        month_pairs,
+        spans.where(F.size("_full") > 0).select("*", F.explode("_full").alias("_bin"), F.array_max("_full").alias("_lastfull")),
+        F.col("_pm"),
+        F.col("c._dm") <= F.col("r._lastfull"),
+    )
+    cols = [*SET_COLUMNS, *keys, "_pairs"]
+    return (
+        by_prev.select(*cols)
+        .unionByName(by_day.select(*cols))
+        .unionByName(whole.select(*cols))
+        .groupBy(*SET_COLUMNS, *keys)
+        .agg(F.sum("_pairs").alias("_n2"))
+    )
 
 
 def additive_by_set(lines: DataFrame, sets: DataFrame, keys: list[str], sums: dict[str, Column]) -> DataFrame:
@@ -105,9 +178,7 @@ def additive_by_set(lines: DataFrame, sets: DataFrame, keys: list[str], sums: di
     cells = _variants(day_cells, [DATE, *keys, *names]).groupBy("gid", *SLICE, DATE, *keys).agg(
         *[F.sum(n).alias(n) for n in names]
     )
-    within = F.col(DATE).between(F.col("start_date"), F.col("end_date"))
-    matched = _match(cells, sets, DATE, within)
-    return matched.groupBy(*SET_COLUMNS, *keys).agg(*[F.sum(n).alias(n) for n in names])
+    return _sum_in_ranges(cells, sets, keys, names)
 
 
 def distinct_by_set(lines: DataFrame, sets: DataFrame, keys: list[str], entity: str, out: str) -> DataFrame:
@@ -122,14 +193,12 @@ def distinct_by_set(lines: DataFrame, sets: DataFrame, keys: list[str], entity:
         .groupBy("gid", *SLICE, *keys, "_prev", DATE)
         .agg(F.count(F.lit(1)).alias("_pairs"))
     )
-    n1 = _match(day_cells, sets, DATE, F.col(DATE).between(F.col("start_date"), F.col("end_date")))
-    n1 = n1.groupBy(*SET_COLUMNS, *keys).agg(F.sum("_n").alias("_n1"))
-    n2 = _match(pairs, sets, "_prev", (F.col("_prev") >= F.col("start_date")) & (F.col(DATE) <= F.col("end_date")))
-    n2 = n2.groupBy(*SET_COLUMNS, *keys).agg(F.sum("_pairs").alias("_n2"))
+    n1 = _sum_in_ranges(day_cells, sets, keys, ["_n"])
+    n2 = _pairs_in_ranges(pairs, sets, keys)
     on = [*SET_COLUMNS, *keys]
     joined = n1.join(n2, [n1[c].eqNullSafe(n2[c]) for c in on], "left")
     return joined.select(
-        *[n1[c] for c in on], (n1["_n1"] - F.coalesce(n2["_n2"], F.lit(0))).cast("bigint").alias(out)
+        *[n1[c] for c in on], (n1["_n"] - F.coalesce(n2["_n2"], F.lit(0))).cast("bigint").alias(out)
     )
 
 
