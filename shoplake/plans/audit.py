@@ -32,7 +32,7 @@ def latest_per_key(wh: Warehouse) -> DataFrame:
 def dedup_summary(wh: Warehouse) -> DataFrame:
     """Per source table: copies, surviving keys, superseded and re-delivered copies.
 
-    Copies sharing a ``_row_uid`` are identical by the loader's contract, so
+    Copies sharing a ``_row_uid`` are identical (the loader guarantees it), so
     distinct whole rows are counted as distinct ``_row_uid`` values, a
     one-column distinct instead of a shuffle of every column.
     """
