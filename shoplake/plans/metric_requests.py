@@ -520,13 +520,16 @@ def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
     )
     per_group = matched.groupBy("request_id", "key").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
-    wants = F.arrays_overlap(F.col("metrics"), F.array(*[F.lit(x) for x in sorted(DISTINCT_METRICS)]))
-    dreq = req.where(wants)
-    dpairs = dreq.select("keys", "gid").distinct()
-    dmasks = sorted(r["keys"] for r in dpairs.select("keys").distinct().collect())
-    dkeys = req_keys.join(dreq.select("request_id"), "request_id", "left_semi")
-    for entity, out in (("order_id", "orders"), ("customer_id", "customers")):
+    # Each distinct count only for the requests whose metrics need it.
+    for entity, out, needed_by in (
+        ("order_id", "orders", ["orders", "average_order_value"]),
+        ("customer_id", "customers", ["customers"]),
+    ):
+        dreq = req.where(F.arrays_overlap(F.col("metrics"), F.array(*[F.lit(x) for x in needed_by])))
+        dpairs = dreq.select("keys", "gid").distinct()
+        dmasks = sorted(r["keys"] for r in dpairs.select("keys").distinct().collect())
         if dmasks:
+            dkeys = req_keys.join(dreq.select("request_id"), "request_id", "left_semi")
             counts = _packed_distinct(enc, codec, dmasks, dpairs, dkeys, entity, out)
             per_group = per_group.join(counts, ["request_id", "key"], "full")
         else:
