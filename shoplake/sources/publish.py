@@ -70,9 +70,13 @@ class TableStore:
     def write(self, df: DataFrame, table: str, run_id: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as run ``run_id`` of ``table`` (not yet published)."""
         path = self.run_path(table, run_id)
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Let the adaptive executor balance rows per partition value: small
+            # values are coalesced into few files, large ones split over tasks.
+            df = df.hint("rebalance", *partition_by)
+            writer = df.write.mode("overwrite").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
         return path
 
