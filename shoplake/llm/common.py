@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ..session import ensure_checkpoint_dir
 
@@ -71,27 +72,16 @@ def map_texts(
 
     def run(batches):
         work = make()
-        types = None
         for batch in batches:
             for lo, hi in slices(batch.column(batch.num_columns - 1)):
                 piece = batch.slice(lo, hi - lo)
                 new = work([t or "" for t in piece.column(piece.num_columns - 1).to_pylist()])
-                types = types or [_arrow_type(f.dataType) for f in fields]
-                new = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(new, types)]
+                new = [a if isinstance(a, pa.Array) else pa.array(a, to_arrow_type(f.dataType)) for a, f in zip(new, fields)]
                 yield pa.RecordBatch.from_arrays([*piece.columns[:-1], *new], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
 
-def _arrow_type(kind: T.DataType) -> pa.DataType:
-    if isinstance(kind, T.ArrayType):
-        return pa.list_(_arrow_type(kind.elementType))
-    return {
-        "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(),
-        "float": pa.float32(), "binary": pa.binary(), "boolean": pa.bool_(),
-    }[kind.simpleString()]
-
-
 def components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of an undirected graph.
 
