@@ -24,7 +24,7 @@ MAX_EDITS = 2
 #: Shorter lines carry too little to call them repeated, and always stay.
 MIN_CHARS = 32
 #: Up to so many lines with a common segment are compared pair by pair.
-PAIRED = 64
+PAIRED = 1024
 REMEMBERED = 300_000
 
 
@@ -92,15 +92,35 @@ def probes(length: int, limit: int) -> list[tuple[int, int, int, bool]]:
     return found
 
 
+def letter_counts(text: str) -> int:
+    """How often letters of each of 16 kinds occur, four bits for each kind.
+
+    One edit changes the counts by two at most, so lines far apart in them need
+    no further comparison.
+    """
+    kinds = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32) & 15
+    counts = np.bincount(kinds, minlength=16).astype(np.uint64) & np.uint64(15)
+    return int((counts << np.arange(0, 64, 4, dtype=np.uint64)).sum())
+
+
+def counts_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sum of the differences between two arrays of letter counts."""
+    total = np.zeros(len(a), np.int64)
+    for shift in range(0, 64, 4):
+        gap = (a >> shift) - (b >> shift) & 15
+        total += np.minimum(gap, 16 - gap)
+    return total
+
+
 def segment_keys(rows: DataFrame, limit: int) -> DataFrame:
-    """``key``, ``id``, ``start``, ``size`` and ``own`` of every probe of ``rest`` within ``family``."""
-    names = ["key", "id", "start", "size", "own"]
+    """``key``, ``id``, ``start``, ``size``, ``own`` and ``letters`` of every probe of ``rest`` within ``family``."""
+    names = ["key", "id", "start", "size", "own", "letters"]
     digest, mask = xxhash.xxh64_intdigest, (1 << 64) - 1
 
     def run(batches):
         seen: set = set()
         for batch in batches:
-            keys, ids, starts, sizes, owns = [], [], [], [], []
+            keys, ids, starts, sizes, owns, letters = [], [], [], [], [], []
             for family, line, rest in zip(*(c.to_pylist() for c in batch.columns)):
                 if (family, line) in seen:
                     continue
@@ -110,6 +130,7 @@ def segment_keys(rows: DataFrame, limit: int) -> DataFrame:
                 places = probes(len(rest), limit) if len(rest) > limit else [(0, 0, 0, True)]
                 keys += [digest(rest[at : at + size], (family + number) & mask) for number, at, size, _ in places]
                 ids += [line] * len(places)
+                letters += [letter_counts(rest)] * len(places)
                 starts += [p[1] for p in places]
                 sizes += [p[2] for p in places]
                 owns += [p[3] for p in places]
@@ -117,12 +138,13 @@ def segment_keys(rows: DataFrame, limit: int) -> DataFrame:
                 seen.clear()
             columns = pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(ids, pa.int64())
             small = pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(owns, pa.bool_())
+            small += (pa.array(np.array(letters, np.uint64).view(np.int64)),)
             yield pa.RecordBatch.from_arrays([*columns, *small], names=names)
 
-    return rows.select("family", "id", "rest").mapInArrow(run, "key long, id long, start int, size int, own boolean")
+    return rows.select("family", "id", "rest").mapInArrow(run, "key long, id long, start int, size int, own boolean, letters long")
 
 
-def meetings(keys: DataFrame) -> DataFrame:
+def meetings(keys: DataFrame, limit: int) -> DataFrame:
     """Pairs ``a``, ``b`` of lines with a common key; rows of crowded keys come back unpaired, with ``b`` null.
 
     Rows arrive sorted by key, so a task holds at most PAIRED rows of a key at
@@ -137,7 +159,7 @@ def meetings(keys: DataFrame) -> DataFrame:
                 table = [np.concatenate(x) for x in zip(left, table)]
             again = np.all([np.append(False, c[1:] == c[:-1]) for c in table[:3]], axis=0)
             table = [c[~again] for c in table]
-            key, line, start, size, own = table
+            key, line, start, size, own, letters = table
             new = np.append(True, key[1:] != key[:-1])
             first = np.flatnonzero(new)
             count = np.diff(np.append(first, len(key)))
@@ -151,9 +173,9 @@ def meetings(keys: DataFrame) -> DataFrame:
             yield _found(line[at], line[at + 1])
             keep_from = len(key) - (size[-1] == 0) if crowd[-1] else first[-1]
             left = [c[keep_from:] for c in table]
-            yield from _pairs(line, own, first, np.where(crowd | (first >= keep_from), 0, count))
+            yield from _pairs(line, own, letters, limit, first, np.where(crowd | (first >= keep_from), 0, count))
         if left is not None and len(left[0]):
-            yield from _pairs(left[1], left[4], np.array([0]), np.array([len(left[0])]))
+            yield from _pairs(left[1], left[4], left[5], limit, np.array([0]), np.array([len(left[0])]))
 
     sorted_keys = keys.repartition("key").sortWithinPartitions("key", "id", "start")
     return sorted_keys.mapInArrow(run, "a long, b long, key long, start int, size int")
@@ -165,8 +187,8 @@ def _found(a, b, key=None, start=None, size=None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["a", "b", "key", "start", "size"])
 
 
-def _pairs(line: np.ndarray, own: np.ndarray, first: np.ndarray, count: np.ndarray):
-    """All pairs within groups of at most PAIRED rows of which one row is a segment of its line."""
+def _pairs(line: np.ndarray, own: np.ndarray, letters: np.ndarray, limit: int, first: np.ndarray, count: np.ndarray):
+    """Pairs with like letters within groups of at most PAIRED rows, of which one row is a segment of its line."""
     for n in np.unique(count[count > 1]):
         rows = first[count == n]
         i, j = np.triu_indices(n, 1)
@@ -174,7 +196,9 @@ def _pairs(line: np.ndarray, own: np.ndarray, first: np.ndarray, count: np.ndarr
             a = (rows[lo : lo + 1 + 200_000 // len(i), None] + i).ravel()
             b = (rows[lo : lo + 1 + 200_000 // len(i), None] + j).ravel()
             useful = (own[a] | own[b]) & (line[a] != line[b])
-            a, b = line[a[useful]], line[b[useful]]
+            a, b = a[useful], b[useful]
+            like = counts_apart(letters[a], letters[b]) <= 2 * limit
+            a, b = line[a[like]], line[b[like]]
             yield _found(np.minimum(a, b), np.maximum(a, b))
 
 
@@ -186,7 +210,7 @@ def similar_lines(lines: DataFrame, limit: int = MAX_EDITS) -> DataFrame:
     rows = lines.select(F.lit(0).cast("long").alias("family"), "id", F.col("line").alias("rest"))
     met = []
     while True:
-        found = stored(meetings(segment_keys(rows, limit)), "meetings")
+        found = stored(meetings(segment_keys(rows, limit), limit), "meetings")
         met.append(found.where("b is not null").select("a", "b"))
         crowded = found.where("b is null").select("key", F.col("a").alias("id"), "start", "size").distinct()
         if crowded.isEmpty():
