@@ -27,7 +27,7 @@ FILTERS = 8
 SIZE = 16
 MIN_TEXTS = 3
 #: Most rows of either label that the classifier is trained on.
-ROWS_PER_LABEL = 6000
+ROWS_PER_LABEL = 3000
 EPOCHS = 6
 PAD = " "
 
@@ -51,10 +51,10 @@ class Batch:
             words = WORDS.findall(text.lower()) or [PAD]
             lengths.append(len(words) + len(gap))
             parts.append(np.fromiter(map(numbers.__getitem__, words + gap), np.int32, lengths[-1]))
-        self.words = list(numbers)
+        self.distinct = len(numbers)
         self.at = np.concatenate(parts) if parts else np.empty(0, np.int32)
         self.starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-        self.hashes = np.array([[0] * (1 + len(PREFIXES)) if w == PAD else word_hashes(w) for w in self.words], np.int64)
+        self.hashes = np.array([[0] * (1 + len(PREFIXES)) if w == PAD else word_hashes(w) for w in numbers], np.int64)
 
 
 class TextCnn:
@@ -132,8 +132,8 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, epochs: int
     seen = [], []
     for group, batch in zip(groups, batches):
         text = np.repeat(np.arange(len(group)), np.diff(np.append(batch.starts, len(batch.at))))
-        pairs = np.unique(text * np.int64(len(batch.words)) + batch.at)
-        text, word = np.divmod(pairs, len(batch.words))
+        pairs = np.unique(text * np.int64(batch.distinct) + batch.at)
+        text, word = np.divmod(pairs, batch.distinct)
         for column in batch.hashes.T:
             own = np.unique(np.stack([column[word], text]), axis=1)
             for label in (0, 1):
@@ -146,7 +146,10 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, epochs: int
     kept = (clean + toxic >= MIN_TEXTS) & (hashes != 0)
     ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
     model = TextCnn(hashes[kept], np.clip(ratio[kept], -1, 8) / 4, seed)
-    rows = [model.rows(b.hashes) for b in batches]
+    rows = []
+    for batch in batches:
+        rows.append(model.rows(batch.hashes).astype(np.int32))
+        batch.hashes = None
     weights = weights / weights.mean() if len(weights) else weights
     for epoch in range(epochs):
         for i in rng.permutation(len(batches)):
