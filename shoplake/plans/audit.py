@@ -143,9 +143,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def load_time(load_id: F.Column) -> F.Column:
-    """A load id's time: its epoch seconds (before the dot) as a UTC timestamp."""
-    return F.timestamp_seconds(F.split(load_id, r"\.").getItem(0).cast("bigint"))
+def load_day(load_id: F.Column) -> F.Column:
+    """The UTC day of a load id, from its epoch seconds (before the dot), in any session time zone."""
+    seconds = F.split(load_id, r"\.").getItem(0).cast("bigint")
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
 
 
 def late_arrivals(wh: Warehouse, late_after_days: int = 7) -> DataFrame:
@@ -159,7 +160,7 @@ def late_arrivals(wh: Warehouse, late_after_days: int = 7) -> DataFrame:
     first_load = wh.ecom_sales.groupBy("row_id").agg(F.min("_load_id").alias("_first_load"))
     lines = wh.silver_sales.where(F.col("order_date").isNotNull()).select("row_id", "order_date", "order_month")
     delays = lines.join(first_load, "row_id", "inner").withColumn(
-        "_delay", F.datediff(F.to_date(load_time(F.col("_first_load"))), F.col("order_date"))
+        "_delay", F.datediff(load_day(F.col("_first_load")), F.col("order_date"))
     )
     return delays.groupBy(F.col("order_month").alias("month_start")).agg(
         m.line_count().alias("sales_line_count"),

@@ -62,8 +62,7 @@ def build_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], gold_root
             wh = Warehouse(spark, tables={**bronze, "silver_sales": silver_sales, **stored})
             ok = _run_checks(wh, "marts", rows)
         if ok:
-            for name in CORE_TABLES + MART_TABLES:
-                store.publish(name, run_id)
+            store.publish([*CORE_TABLES, *MART_TABLES], run_id)
     finally:
         silver_sales.unpersist()
     return spark.createDataFrame(rows, REPORT_SCHEMA), ok

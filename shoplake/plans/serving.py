@@ -36,8 +36,7 @@ def publish_approved(spark: SparkSession, gold: dict[str, DataFrame], approved_r
     run_id = new_run_id()
     for name in APPROVED_TABLES:
         store.write(gold[name], name, run_id)
-    for name in APPROVED_TABLES:
-        store.publish(name, run_id)
+    store.publish([*APPROVED_TABLES], run_id)
     parts = [
         store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in APPROVED_TABLES

@@ -32,14 +32,16 @@ def build_session(master: str = "local[*]", app: str = "shoplake", shuffle_parti
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    Only when the setting is absent (a local test session) a fresh scratch
-    folder is created and set.
+    Only a local session may leave the setting out and gets a fresh scratch
+    folder; on a cluster, executors would each write to their own disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="shoplake-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -48,8 +50,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run under the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"{name}-{os.getpid()}-{os.urandom(6).hex()}")
-    return path
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{os.getpid()}-{os.urandom(6).hex()}"

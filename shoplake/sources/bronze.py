@@ -16,7 +16,7 @@ def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], bronze_root:
     Each source is checked against its declared schema first (a missing or
     mistyped column fails the run before anything is written).  Rows are not
     cleaned, deduplicated or filtered; repeated rows and load stamps stay.
-    All tables are written before any pointer moves, so readers see either
+    All tables are written before they are published together, so readers see either
     the previous bronze or the new one in full.  Returns one row per table:
     rows written and distinct loads, read back from the written files.
     """
@@ -26,8 +26,7 @@ def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], bronze_root:
     run_id = new_run_id()
     for name, schema in SOURCE_SCHEMAS.items():
         store.write(sources[name].select(*[f.name for f in schema.fields]), name, run_id)
-    for name in SOURCE_SCHEMAS:
-        store.publish(name, run_id)
+    store.publish([*SOURCE_SCHEMAS], run_id)
     parts = [
         store.read(name).agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("_load_id").alias("distinct_loads"))
         .select(F.lit(name).alias("table_name"), "row_count", "distinct_loads")

@@ -2,17 +2,17 @@
 
 Parquet has no transactions, and an overwrite in place leaves readers with a
 half-written table if a job stops.  Each table is therefore written to a new
-run folder ``<root>/<table>/run=<id>`` and a small pointer file
-``<root>/<table>/_CURRENT`` names the published run.  The pointer is replaced
-only after every table of a build passed its checks, so a stopped build
-leaves the previous tables untouched.  File operations go through Hadoop's
+run folder ``<root>/<table>/run=<id>`` and one small manifest ``<root>/_CURRENT`` names the
+published run of every table.  It is replaced in one step, and only after every
+table of a build passed its checks, so a stopped build leaves all previous
+tables untouched.  File operations go through Hadoop's
 FileSystem API, so the same code works on local disk, HDFS or object stores.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +27,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write aside, then rename over)."""
+    """Write a small text file in one step: write aside, then rename over the old one, which stays until then."""
     fs, target, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    options = jvm.org.apache.hadoop.fs.Options
+    overwrite = spark.sparkContext._gateway.new_array(getattr(options, "Rename"), 1)
+    overwrite[0] = getattr(options, "Rename").OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(target), overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -83,12 +85,17 @@ class TableStore:
     def read_run(self, table: str, run_id: str) -> DataFrame:
         return self.spark.read.parquet(self.run_path(table, run_id))
 
-    def publish(self, table: str, run_id: str) -> None:
-        write_text(self.spark, f"{self.root}/{table}/{POINTER}", run_id)
+    def published(self) -> dict[str, str]:
+        """The published run of every table."""
+        text = read_text(self.spark, f"{self.root}/{POINTER}")
+        return json.loads(text) if text else {}
+
+    def publish(self, tables: list[str], run_id: str) -> None:
+        """Make run ``run_id`` of all ``tables`` the published one, all at once."""
+        write_text(self.spark, f"{self.root}/{POINTER}", json.dumps({**self.published(), **dict.fromkeys(tables, run_id)}))
 
     def current(self, table: str) -> str | None:
-        value = read_text(self.spark, f"{self.root}/{table}/{POINTER}")
-        return value.strip() if value else None
+        return self.published().get(table)
 
     def read(self, table: str) -> DataFrame:
         run_id = self.current(table)
@@ -98,11 +105,3 @@ class TableStore:
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def join_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts) if "://" not in root else "/".join([root.rstrip("/"), *parts])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import LOG_SCHEMAS, SOURCE_SCHEMAS
@@ -86,3 +87,14 @@ def read_jdbc(
     casted = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns])
     check_schema(casted.schema, schema, table)
     return casted
+
+
+def stamp_load(df: DataFrame, loaded_at: float) -> DataFrame:
+    """Add the load stamps that a freshly extracted table lacks.
+
+    ``_load_id`` is the load's time in epoch seconds with six digits after the
+    dot, of fixed width, so that string order is load order.  ``_row_uid`` is a
+    hash of the row's content: extracting the same row again gives the same id.
+    """
+    content = F.to_json(F.struct(*(F.col(f"`{c}`") for c in df.columns)), {"ignoreNullFields": "false"})
+    return df.select("*", F.lit(f"{loaded_at:017.6f}").alias("_load_id"), F.sha2(content, 256).alias("_row_uid"))

@@ -76,13 +76,11 @@ def run_daily_metrics_stream(
             return
         merged = _merge_batch(silver_store, batch, batch_id)
         if merged is not None:
-            before, after = merged
-            incoming = clean_copies(batch).select("row_id")
-            old_days = before.join(incoming, "row_id", "left_semi").select("order_date")
-            silver_store.commit(after, batch=batch_id)
-        else:
-            old_days = spark.createDataFrame([], "order_date date")
-            incoming = clean_copies(batch).select("row_id")
+            silver_store.commit(merged[1], batch=batch_id)
+        # After a stop between the two commits the silver rows are already merged;
+        # the rows before that still tell which days the replaced lines were on.
+        incoming = clean_copies(batch).select("row_id")
+        old_days = silver_store.read("previous").join(incoming, "row_id", "left_semi").select("order_date")
         current = silver_store.read()
         new_days = current.join(incoming, "row_id", "left_semi").select("order_date")
         touched = old_days.unionByName(new_days).distinct()

@@ -90,8 +90,9 @@ class StoredTable:
         text = read_text(self.spark, self._state_path)
         return json.loads(text) if text else {}
 
-    def read(self) -> DataFrame:
-        run = self.state().get("run")
+    def read(self, which: str = "run") -> DataFrame:
+        """The current rows, or those before the last commit (``which="previous"``)."""
+        run = self.state().get(which)
         if run is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{self.table}/run={run}")
@@ -100,7 +101,8 @@ class StoredTable:
         """Write ``df`` as a new run, then record it with the progress marker."""
         run = new_run_id()
         df.write.mode("overwrite").parquet(f"{self.root}/{self.table}/run={run}")
-        write_text(self.spark, self._state_path, json.dumps({**self.state(), **progress, "run": run}))
+        state = self.state()
+        write_text(self.spark, self._state_path, json.dumps({**state, **progress, "run": run, "previous": state.get("run")}))
 
 
 class SalesStore(StoredTable):

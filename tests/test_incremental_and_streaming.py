@@ -12,8 +12,10 @@ import pytest
 from shoplake.plans.marts import mart_sales_daily
 from shoplake.plans.core import fct_sales
 from shoplake.plans.silver import silver_product, silver_region, silver_sales
+from shoplake.sources.publish import read_text, write_text
 from shoplake.sources.schemas import ECOM_PRODUCT, ECOM_REGION, ECOM_SALES
 from shoplake.streaming.incremental import reapply_load, upsert_loads
+from shoplake.streaming import store as stored_tables
 from shoplake.streaming.sales_stream import run_daily_metrics_stream, run_silver_stream, sales_stream
 
 from .conftest import data_dir
@@ -105,3 +107,38 @@ def test_daily_stream_retracts_superseded_copies(spark, scratch):
     )
     batch = mart_sales_daily(fct_sales(silver_sales(spark.createDataFrame(rows, ECOM_SALES)), sp, sr))
     assert _rows(result) == _rows(batch)
+
+
+def test_daily_stream_survives_a_stop_between_its_commits(spark, scratch, monkeypatch):
+    rows = [_copies()[0], _copies()[2]]  # the later copy moves the line to another day
+    _write_batches(spark, os.path.join(scratch, "in"), rows, [1, 1])
+    flat = _stream_files(spark, os.path.join(scratch, "in"))
+    products = spark.createDataFrame([("P1", "N", "C", "S", "1", "x")], ECOM_PRODUCT)
+    regions = spark.createDataFrame([("R1", "c", None, "k", None, None, "r", "m", "1", "z")], ECOM_REGION)
+    sp, sr = silver_product(products), silver_region(regions)
+
+    def run():
+        source = sales_stream(spark, flat, "*.parquet", 1)
+        return run_daily_metrics_stream(spark, source, sp, sr, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+
+    commit = stored_tables.StoredTable.commit
+
+    def stopped(self, df, **progress):
+        if self.table == "mart_sales_daily" and progress["batch"] == 1:
+            raise RuntimeError("stopped")
+        commit(self, df, **progress)
+
+    monkeypatch.setattr(stored_tables.StoredTable, "commit", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(stored_tables.StoredTable, "commit", commit)
+    batch = mart_sales_daily(fct_sales(silver_sales(spark.createDataFrame(rows, ECOM_SALES)), sp, sr))
+    assert _rows(run()) == _rows(batch)
+
+
+def test_small_files_are_replaced_in_one_step(spark, scratch):
+    path = f"{scratch}/_STATE"
+    write_text(spark, path, "one")
+    write_text(spark, path, "two")
+    assert read_text(spark, path) == "two"
+    assert [f for f in os.listdir(scratch) if f.endswith(".tmp")] == []

@@ -11,7 +11,8 @@ import pytest
 
 from shoplake.sources.bronze import bronze_load, read_bronze
 from shoplake.sources.schemas import ECOM_SALES, SOURCE_SCHEMAS
-from shoplake.sources.tables import SchemaMismatch, check_schema, read_jdbc, read_sources
+from shoplake.plans.silver import silver_sales
+from shoplake.sources.tables import SchemaMismatch, check_schema, read_jdbc, read_sources, stamp_load
 
 from .conftest import data_dir
 
@@ -51,3 +52,16 @@ def test_jdbc_extract_in_ranges(spark):
     )
     assert got.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, source.collect()))
+
+
+def test_extracted_table_gets_load_stamps(spark):
+    sources = read_sources(spark, data_dir("odd"))
+    bare = sources["ecom_sales"].drop("_load_id", "_row_uid").dropDuplicates(["row_id"])
+    first, second = stamp_load(bare, 999_999_999.5), stamp_load(bare, 1_700_000_000.25)
+    assert first.first()["_load_id"] == "0999999999.500000" < second.first()["_load_id"]
+    assert first.select("_row_uid").exceptAll(second.select("_row_uid")).count() == 0
+    bronze_root = tempfile.mkdtemp(prefix="shoplake-bronze-")
+    bronze_load(spark, {**sources, "ecom_sales": first.union(second)}, bronze_root)
+    kept = silver_sales(read_bronze(spark, bronze_root)["ecom_sales"])
+    assert kept.count() == bare.count()
+    assert {r["load_id"] for r in kept.select("load_id").distinct().collect()} == {"1700000000.250000"}
