@@ -1,43 +1,26 @@
-"""Distinct-count estimates that stay exact where an estimate would be fragile."""
+"""Distinct-count estimates."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Two to this power registers: a standard error below 1%, and near-exact counts for small groups.
+SKETCH_BITS = 14
+
 
 def estimated_distinct(
-    df: DataFrame,
-    keys: list[str],
-    targets: dict[str, str],
-    extra: list[Column] | None = None,
-    rsd: float = 0.01,
-    exact_below: int = 200,
+    df: DataFrame, keys: list[str], targets: dict[str, str], extra: list[Column] | None = None
 ) -> DataFrame:
-    """Per group, HyperLogLog estimates of distinct values, exact for small groups.
+    """Per group, HyperLogLog estimates of distinct values (0 if all are NULL).
 
-    One aggregation computes the HyperLogLog++ sketches (relative standard
-    error ``rsd``) and any ``extra`` exact aggregates.  HyperLogLog is loose
-    for tiny sets, where one register collision is already a large relative
-    error, so groups whose estimate is below ``exact_below`` are recounted
-    exactly; only their lines take part in the second, exact aggregation.
+    ``targets`` maps columns to be counted by output name; ``extra`` exact
+    aggregates are computed in the same aggregation.
     """
-    est = df.groupBy(*keys).agg(
-        *(extra or []),
-        *[F.approx_count_distinct(col, rsd).alias(out) for out, col in targets.items()],
-    )
-    small = est.where(reduce(lambda a, b: a | b, [F.col(o) < exact_below for o in targets])).select(*keys)
-    cond = [df[k].eqNullSafe(small[k]) for k in keys]
-    exact = (
-        df.join(small, cond, "left_semi")
-        .groupBy(*keys)
-        .agg(*[F.count_distinct(col).alias(f"_exact_{out}") for out, col in targets.items()])
-    )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[est[k] for k in keys],
-        *[est[c] for c in est.columns if c not in keys and c not in targets],
-        *[F.coalesce(exact[f"_exact_{o}"], est[o]).cast("double").alias(o) for o in targets],
-    )
+
+    def estimate(column: str) -> Column:
+        # Sketches skip empty strings, so values are counted by their hash.
+        value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))).cast("double")
+
+    return df.groupBy(*keys).agg(*(extra or []), *[estimate(column).alias(out) for out, column in targets.items()])

@@ -84,6 +84,7 @@ def load_audit(wh: Warehouse) -> DataFrame:
 
 def revenue_reconciliation(wh: Warehouse) -> DataFrame:
     """Revenue and line totals of the fact and of every mart built from it."""
+    wh = wh.with_stored("fct_sales")
     fact = wh.fct_sales.agg(m.money_sum("revenue").alias("total_revenue"), F.count(F.lit(1)).alias("total_lines"))
     parts = [fact.select(F.lit("fct_sales").alias("source_name"), "*")]
     for name, revenue in [
@@ -108,7 +109,7 @@ def revenue_reconciliation(wh: Warehouse) -> DataFrame:
     return sources.select("source_name", "total_revenue", "total_lines", matches.alias("matches_fact"))
 
 
-def approx_daily_counts(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
+def approx_daily_counts(wh: Warehouse) -> DataFrame:
     """Per day: exact lines and revenue, estimated distinct orders and customers."""
     lines = wh.fct_sales.where(F.col("order_date").isNotNull())
     return estimated_distinct(
@@ -116,11 +117,10 @@ def approx_daily_counts(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
         ["order_date"],
         {"approx_order_count": "order_id", "approx_customer_count": "customer_id"},
         extra=[m.line_count().alias("sales_line_count"), m.money_sum("revenue").alias("revenue")],
-        rsd=rsd,
     )
 
 
-def approx_market_reach(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
+def approx_market_reach(wh: Warehouse) -> DataFrame:
     """Per market and year: exact lines, estimated distinct customers and products."""
     lines = (
         wh.fct_sales.join(wh.dim_region.select("region_code", "market"), "region_code", "left")
@@ -132,7 +132,6 @@ def approx_market_reach(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
         ["market", "order_year"],
         {"approx_customers": "customer_id", "approx_products": "product_code"},
         extra=[m.line_count().alias("sales_line_count")],
-        rsd=rsd,
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from ..functions import measures as m
 from ..functions.classes import band_order, discount_band, sale_quality
 from ..operators.dimensional import UNKNOWN
 from ..operators.ordering import top_k
+from ..sources.tables import written_once
 from .core import FACT_COLUMNS
 from .warehouse import Warehouse
 
@@ -32,16 +32,23 @@ ENRICHED_COLUMNS = FACT_COLUMNS + PRODUCT_ATTRIBUTES + REGION_ATTRIBUTES
 
 @dataclass(frozen=True)
 class DashboardFilters:
-    """Required inclusive date range; NULL or '' disables an optional filter."""
+    """Inclusive date range, open at a side without a date; NULL or '' disables another filter.
 
-    start_date: dt.date
-    end_date: dt.date
+    Lines without an order date are never selected.
+    """
+
+    start_date: dt.date | None = None
+    end_date: dt.date | None = None
     category: str | None = None
     market: str | None = None
     segment: str | None = None
 
     def predicate(self) -> Column:
-        cond = F.col("order_date").between(F.lit(self.start_date), F.lit(self.end_date))
+        cond = F.col("order_date").isNotNull()
+        if self.start_date:
+            cond = cond & (F.col("order_date") >= F.lit(self.start_date))
+        if self.end_date:
+            cond = cond & (F.col("order_date") <= F.lit(self.end_date))
         for name in ("category", "market", "segment"):
             value = getattr(self, name)
             if value:
@@ -93,14 +100,6 @@ def filter_options(wh: Warehouse) -> DataFrame:
     return options.withColumn("sort_order", F.row_number().over(w).cast("int"))
 
 
-def default_filters(wh: Warehouse) -> DashboardFilters:
-    """The dashboard's opening state: the fact's whole date range, no filters."""
-    row = date_bounds(wh).first()
-    lo = row["minimum_date"] or dt.date(1900, 1, 1)
-    hi = row["maximum_date"] or dt.date(1900, 1, 1)
-    return DashboardFilters(lo, hi)
-
-
 # Panels over an already filtered selection.
 
 def kpis_of(lines: DataFrame) -> DataFrame:
@@ -210,14 +209,13 @@ def _panel_order(name: str) -> list[Column]:
 
 
 def dashboard_page(wh: Warehouse, filters: DashboardFilters) -> DataFrame:
-    """All six panels over one persisted selection, as (panel, row_no, row_json).
+    """All six panels over one stored selection, as (panel, row_no, row_json).
 
-    The selection is narrowed to the columns the panels read and persisted
-    (memory, spilling to disk; lost blocks are recomputed from lineage), so the
-    fact is scanned and joined once for the six aggregates.  Each panel has at
+    The selection is narrowed to the columns the panels read and written once,
+    so the fact is built and joined once for the six aggregates.  Each panel has at
     most a few hundred rows, so numbering them needs no partitioning.
     """
-    selection = filtered_sales(wh, filters).select(*PANEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    selection = written_once(filtered_sales(wh, filters).select(*PANEL_COLUMNS), "dashboard-page")
     out = None
     for name, panel in PANELS.items():
         df = panel(selection)

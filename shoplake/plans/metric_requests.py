@@ -7,9 +7,10 @@ warehouse's metric rules: additive measures are summed, margin and weighted
 discount are recomputed from sums, orders and customers are counted
 distinctly; line margins and discounts are never averaged.
 
-Answering evaluates all requests together.  Lines are reduced to cells per
-day and per (dimension subset, filter subset) that some request uses; a
-request then reads only the cells of its own subset.  Cells are bounded by
+Answering evaluates all requests together.  Dimension labels become integer
+codes first.  Lines are reduced to cells per day and per (dimension subset,
+filter subset) that some request uses; a request then reads only the cells of
+its own subset, and the labels come back at the end.  Cells are bounded by
 calendar days times dimension values, so the cost grows with the number of
 requests, not with lines per request.  Distinct counts use the same exact
 N1 - N2 decomposition as the dashboard filter sets (active days minus
@@ -27,6 +28,7 @@ from ..functions import calendar as cal
 from ..functions import measures as m
 from ..functions.cleaning import strip_spaces
 from ..operators.filter_sets import normalize_choice
+from ..sources.tables import written_once
 from .dashboard import enriched_sales
 from .warehouse import Warehouse
 
@@ -44,7 +46,6 @@ KNOWN_METRICS = [
 ]
 KNOWN_DIMENSIONS = ["year", "month", "segment", "category", "subcategory", "market", "country", "region"]
 FILTERS = ["category", "market", "segment"]
-DISTINCT_METRICS = {"orders", "customers", "average_order_value"}
 
 
 def _normalize_names(c: Column) -> Column:
@@ -135,32 +136,42 @@ def _with_key_masks(req: DataFrame) -> DataFrame:
     return req.withColumn("keys", F.col("mask").bitwiseOR(fbits).cast("int"))
 
 
-def _masked(c: str, mask_col: str, bit: int) -> Column:
-    return F.when(F.col(mask_col).bitwiseAND(bit) != 0, F.col(c))
+def label_codes(lines: DataFrame) -> DataFrame:
+    """A code from 1 for each label of each dimension: dimension, label, code."""
+    labels = F.explode(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("label")) for c in DIM_COLS]))
+    values = lines.select(labels.alias("_l")).select("_l.*").where(F.col("label").isNotNull()).distinct()
+    # One row per label of one dimension; the ordering window runs over that small set.
+    return values.withColumn("code", F.row_number().over(Window.partitionBy("dimension").orderBy("label")))
 
 
-def _key_cells(df: DataFrame, key_masks: list[int], extra: list[str]) -> DataFrame:
-    """Rows restated once per key mask in use, dimensions outside the mask NULL.
+def _to_code(df: DataFrame, codes: DataFrame, column: str, dimension: str) -> DataFrame:
+    """Replaces a label by its code: 0 for NULL, -1 for a label that no line has."""
+    own = codes.where(F.col("dimension") == dimension).select(F.col("label").alias("_label"), F.col("code").alias("_code"))
+    code = F.when(F.col(column).isNull(), F.lit(0)).otherwise(F.coalesce(F.col("_code"), F.lit(-1)))
+    joined = df.join(own, F.col(column) == F.col("_label"), "left")
+    return joined.withColumn(column, code).drop("_label", "_code")
 
-    The key masks are subsets of the eight dimensions (at most 256 values),
-    known on the driver, so the restatement is a literal ``explode``.
-    """
-    expanded = df.select("*", F.explode(F.array(*[F.lit(k) for k in key_masks])).alias("keys"))
-    return expanded.select(
-        "keys", *extra, *[_masked(c, "keys", 1 << i).alias(c) for i, c in enumerate(DIM_COLS)]
-    )
 
+def _to_label(df: DataFrame, codes: DataFrame, column: str) -> DataFrame:
+    """Replaces a code by its label (NULL for 0)."""
+    own = codes.where(F.col("dimension") == column).select(F.col("label").alias("_label"), F.col("code").alias("_code"))
+    joined = df.join(own, F.col(column) == F.col("_code"), "left")
+    return joined.withColumn(column, F.col("_label")).drop("_label", "_code")
 
-def _filter_variants(cells: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Cells joined to the filter subsets used with their key mask, with masked filter values.
 
-    ``pairs`` has one row per (key mask, filter mask) in use, at most 2^8 x 2^3.
+def _kept(c: str, mask: Column, bit: int) -> Column:
+    """The code in column ``c``, or 0 if its bit is not in the mask."""
+    return F.when(mask.bitwiseAND(bit) != 0, F.col(c)).otherwise(F.lit(0))
+
+
+def _restated(df: DataFrame, key_masks: list[int], extra: list[str]) -> DataFrame:
+    """Rows once per key mask in use, with the codes outside the mask set to 0.
+
+    Key masks are subsets of the eight dimensions (at most 256 values), known
+    on the driver, so the restatement is a literal ``explode``.
     """
-    joined = cells.join(F.broadcast(pairs), "keys", "inner")
-    fvals = [
-        F.when(F.col("gid").bitwiseAND(1 << i) != 0, F.col(f"d_{c}")).alias(f"f_{c}") for i, c in enumerate(FILTERS)
-    ]
-    return joined.select("*", *fvals)
+    out = df.select("*", F.explode(F.array(*[F.lit(k) for k in key_masks]).cast("array<int>")).alias("keys"))
+    return out.select("keys", *extra, *[_kept(c, F.col("keys"), 1 << i).alias(c) for i, c in enumerate(DIM_COLS)])
 
 
 def _request_bins(req: DataFrame, lo, hi) -> DataFrame:
@@ -176,334 +187,79 @@ def _request_bins(req: DataFrame, lo, hi) -> DataFrame:
     return req.withColumn("_bin", F.explode(bins))
 
 
-def _match(cells: DataFrame, requests: DataFrame, day: str, within: Column) -> DataFrame:
-    """Cells of each request's key and filter masks, month and filter values, in range."""
-    c = cells.withColumn("_bin", F.trunc(day, "month")).alias("c")
-    r = requests.alias("r")
-    cond = [
-        F.col("c.keys") == F.col("r.keys"),
-        F.col("c.gid") == F.col("r.gid"),
-        F.col("c._bin").eqNullSafe(F.col("r._bin")),
-    ] + [F.col(f"c.{x}").eqNullSafe(F.col(f"r.{x}")) for x in FILTER_COLS]
-    keep = [x for x in cells.columns if x not in ("keys", "gid", *FILTER_COLS)]
-    return (
-        c.join(r, cond, "inner")
-        .where(within)
-        .select(
-            F.col("r.request_id").alias("request_id"),
-            F.col("r.mask").alias("mask"),
-            *[F.col(f"c.{x}").alias(x) for x in keep],
-        )
-    )
-
-
 def _in_range(day: Column) -> Column:
     start, end = F.col("r.start_date"), F.col("r.end_date")
     return (start.isNull() | (day >= start)) & (end.isNull() | (day <= end))
 
 
-def _group_keys() -> list[Column]:
-    """Grouping values of a request: its own dimensions only (filtered ones dropped)."""
-    return [_masked(c, "mask", 1 << i).alias(c) for i, c in enumerate(DIM_COLS)]
+def _match(cells: DataFrame, pairs: DataFrame, requests: DataFrame, day: str, within: Column) -> DataFrame:
+    """Cells of each request's masks, month and filter values, with the request's own dimensions.
 
-
-def _metric_query_by_labels(wh: Warehouse, requests: DataFrame) -> DataFrame:
-    """One row per accepted request, group and distinct metric, with its value.
-
-    Works on the dimension labels themselves; used when the labels are too
-    many to pack into one integer key.
-
-    Lines are first reduced to fine cells (day x all dimensions); each key
-    mask in use (a request's dimensions plus its filtered dimensions) gets its
-    own cells, restated for the filter subsets used with it, and requests join
-    the cells of their masks by equality on masks, filter values and month.
+    ``pairs`` has one row per (key mask, filter mask) in use, at most 2^8 x 2^3.
     """
-    req = _with_key_masks(accepted_requests(requests))
-    lines = _dimension_values(enriched_sales(wh))
-    bounds = lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    bins = _request_bins(req, lo, hi) if lo is not None else req.withColumn("_bin", F.lit(None).cast("date"))
-    req_keys = bins.select("request_id", "mask", "keys", "gid", "_bin", "start_date", "end_date", *FILTER_COLS)
-
-    # Additive measures.
-    pairs = req.select("keys", "gid").distinct()
-    key_masks = sorted(r["keys"] for r in pairs.select("keys").distinct().collect())
-    fine = lines.groupBy("order_date", *DIM_COLS).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.sum(F.col("discount") * F.col("revenue")).alias("discounted"),
-    )
-    cells = (
-        _key_cells(fine, key_masks, ["order_date", *MEASURES])
-        .groupBy("keys", "order_date", *DIM_COLS)
-        .agg(*[F.sum(c).alias(c) for c in MEASURES])
-    )
-    matched = _match(_filter_variants(cells, pairs), req_keys, "order_date", _in_range(F.col("c.order_date")))
-    sums = matched.groupBy("request_id", *_group_keys()).agg(*[F.sum(c).alias(c) for c in MEASURES])
-
-    # Distinct orders and customers, only for requests that ask for them.
-    wants = F.arrays_overlap(F.col("metrics"), F.array(*[F.lit(x) for x in sorted(DISTINCT_METRICS)]))
-    dreq = req.where(wants)
-    dpairs = dreq.select("keys", "gid").distinct()
-    dmasks = sorted(r["keys"] for r in dpairs.select("keys").distinct().collect())
-    dkeys = req_keys.join(dreq.select("request_id"), "request_id", "left_semi")
-    per_group = sums
-    for entity, out in (("order_id", "orders"), ("customer_id", "customers")):
-        if dmasks:
-            counts = _distinct_counts(lines, dmasks, dpairs, dkeys, entity, out)
-            per_group = _join_nullsafe(per_group, counts, ["request_id", *DIM_COLS], "full")
-        else:
-            per_group = per_group.withColumn(out, F.lit(None).cast("bigint"))
-
-    # Requests without dimensions always have their one group.
-    empty = req.where(F.col("mask") == 0).select(
-        "request_id", *[F.lit(None).cast("string").alias(c) for c in DIM_COLS]
-    )
-    per_group = _join_nullsafe(per_group, empty, ["request_id", *DIM_COLS], "full")
-
-    answered = per_group.join(req.select("request_id", "dims", "metrics"), "request_id", "inner")
-    value_of = {
-        "revenue": F.col("revenue").cast("double"),
-        "profit": F.col("profit").cast("double"),
-        "margin": m.ratio("profit", "revenue", 4),
-        "units": F.coalesce(F.col("units"), F.lit(0)).cast("double"),
-        "orders": F.coalesce(F.col("orders"), F.lit(0)).cast("double"),
-        "customers": F.coalesce(F.col("customers"), F.lit(0)).cast("double"),
-        "average_order_value": m.ratio("revenue", "orders", 2),
-        "weighted_discount": m.ratio("discounted", "revenue", 4),
-        "sales_lines": F.coalesce(F.col("lines"), F.lit(0)).cast("double"),
-    }
-    metric = F.col("metric")
-    value = F.when(metric == "revenue", value_of["revenue"])
-    for name, expr in list(value_of.items())[1:]:
-        value = value.when(metric == name, expr)
-
-    def dim_value(d: Column) -> Column:
-        expr = F.when(d == KNOWN_DIMENSIONS[0], F.col(DIM_COLS[0]))
-        for name, col in zip(KNOWN_DIMENSIONS[1:], DIM_COLS[1:]):
-            expr = expr.when(d == name, F.col(col))
-        return expr
-
-    return answered.select(
-        "request_id",
-        F.transform("dims", dim_value).alias("dimension_values"),
-        F.explode("metrics").alias("metric"),
-        *MEASURE_COLUMNS,
-    ).select("request_id", "dimension_values", "metric", value.alias("value"))
-
-
-def _join_nullsafe(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Join on ``on`` with NULL equal to NULL, keeping one copy of the keys."""
-    lcols = [x for x in left.columns if x not in on]
-    rcols = [x for x in right.columns if x not in on]
-    a, b = left.alias("a"), right.alias("b")
-    cond = [F.col(f"a.{x}").eqNullSafe(F.col(f"b.{x}")) for x in on]
-    joined = a.join(b, cond, how)
-    keys = [F.coalesce(F.col(f"a.{x}"), F.col(f"b.{x}")).alias(x) for x in on]
-    return joined.select(*keys, *[F.col(f"a.{x}").alias(x) for x in lcols], *[F.col(f"b.{x}").alias(x) for x in rcols])
+    values = [_kept(f"d_{c}", F.col("gid"), 1 << i).alias(f"f_{c}") for i, c in enumerate(FILTERS)]
+    variants = cells.join(F.broadcast(pairs), "keys", "inner").select("*", *values, F.trunc(day, "month").alias("_bin"))
+    c, r = variants.alias("c"), requests.alias("r")
+    same = [F.col(f"c.{x}") == F.col(f"r.{x}") for x in ("keys", "gid", *FILTER_COLS)]
+    joined = c.join(r, [*same, F.col("c._bin").eqNullSafe(F.col("r._bin"))], "inner").where(within)
+    rest = [x for x in cells.columns if x not in ("keys", *DIM_COLS)]
+    own = [_kept(f"c.{d}", F.col("r.mask"), 1 << i).alias(d) for i, d in enumerate(DIM_COLS)]
+    return joined.select("r.request_id", *own, *[f"c.{x}" for x in rest])
 
 
 def _distinct_counts(
-    lines: DataFrame, key_masks: list[int], pairs: DataFrame, requests: DataFrame, entity: str, out: str
+    lines: DataFrame, key_masks: list[int], pairs: DataFrame, requests: DataFrame, entity: str, out: str, together: bool
 ) -> DataFrame:
-    """Exact distinct ``entity`` per request group as N1 - N2 over day cells."""
-    active = lines.where(F.col(entity).isNotNull()).select("order_date", *DIM_COLS, entity).distinct()
-    active = _key_cells(active, key_masks, ["order_date", entity]).distinct()
-    # NULL days sort last, so a NULL day's predecessor is a real day and the
-    # pair is only counted when both range sides are open.
-    w = Window.partitionBy("keys", *DIM_COLS, entity).orderBy(F.col("order_date").asc_nulls_last())
-    active = active.withColumn("_prev", F.lag("order_date").over(w))
-    day_cells = active.groupBy("keys", "order_date", *DIM_COLS).agg(F.count(F.lit(1)).alias("_n"))
-    pair_cells = (
-        active.where(F.col("_prev").isNotNull())
-        .groupBy("keys", "_prev", "order_date", *DIM_COLS)
-        .agg(F.count(F.lit(1)).alias("_pairs"))
-    )
-    n1 = _match(_filter_variants(day_cells, pairs), requests, "order_date", _in_range(F.col("c.order_date")))
-    n1 = n1.groupBy("request_id", *_group_keys()).agg(F.sum("_n").alias("_n1"))
-    both_in = _in_range(F.col("c._prev")) & _in_range(F.col("c.order_date"))
-    n2 = _match(_filter_variants(pair_cells, pairs), requests, "_prev", both_in)
-    n2 = n2.groupBy("request_id", *_group_keys()).agg(F.sum("_pairs").alias("_n2"))
-    joined = _join_nullsafe(n1, n2, ["request_id", *DIM_COLS], "left")
-    return joined.select("request_id", *DIM_COLS, (F.col("_n1") - F.coalesce(F.col("_n2"), F.lit(0))).alias(out))
-
-
-# Packed-key evaluation.  Each dimension's labels get dense codes (0 stands
-# for NULL); the eight codes of a cell are packed into one 64-bit key, so
-# restating a cell for a key mask is one bitwise AND and every grouping and
-# join runs on primitive keys.
-
-
-class DimensionCodec:
-    """Dense codes for the labels of the eight dimensions, packed into a long."""
-
-    def __init__(self, dictionaries: dict[str, DataFrame], bits: list[int]):
-        self.dictionaries = dictionaries
-        self.bits = bits
-        self.offsets = [sum(bits[:i]) for i in range(len(bits))]
-        self.fields = [((1 << b) - 1) << o for b, o in zip(bits, self.offsets)]
-
-    MAX_BITS = 62
-
-    @classmethod
-    def build(cls, lines: DataFrame) -> "DimensionCodec | None":
-        counts = lines.agg(*[F.count_distinct(c).alias(c) for c in DIM_COLS]).first()
-        bits = [max(1, int(counts[c]).bit_length()) for c in DIM_COLS]
-        if sum(bits) > cls.MAX_BITS:
-            return None
-        dictionaries = {}
-        for c in DIM_COLS:
-            values = lines.select(F.col(c).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-            # One row per label of one dimension; the ordering window runs over that small set.
-            dictionaries[c] = values.withColumn("_code", F.dense_rank().over(Window.orderBy("_v")).cast("long"))
-        return cls(dictionaries, bits)
-
-    def mask_bits(self, mask: int) -> int:
-        return sum(f for i, f in enumerate(self.fields) if mask >> i & 1)
-
-    def encode(self, df: DataFrame) -> DataFrame:
-        """Replace the eight label columns by one packed ``key``."""
-        out = df
-        for c, o in zip(DIM_COLS, self.offsets):
-            d = self.dictionaries[c].select(F.col("_v").alias(f"_v_{c}"), F.col("_code").alias(f"_c_{c}"))
-            out = out.join(d, out[c] == d[f"_v_{c}"], "left").drop(f"_v_{c}")
-        key = None
-        for c, o in zip(DIM_COLS, self.offsets):
-            part = F.shiftleft(F.coalesce(F.col(f"_c_{c}"), F.lit(0).cast("long")), o)
-            key = part if key is None else key.bitwiseOR(part)
-        return out.withColumn("key", key).drop(*DIM_COLS, *[f"_c_{c}" for c in DIM_COLS])
-
-    def filter_key(self, req: DataFrame) -> DataFrame:
-        """Adds ``fkey``: the request's filter values packed; -1 if a value is unknown."""
-        out = req
-        for f in FILTERS:
-            c = f"d_{f}"
-            d = self.dictionaries[c].select(F.col("_v").alias(f"_fv_{f}"), F.col("_code").alias(f"_fc_{f}"))
-            out = out.join(d, out[f"f_{f}"] == d[f"_fv_{f}"], "left").drop(f"_fv_{f}")
-        unknown = reduce(
-            lambda a, b: a | b, [F.col(f"f_{f}").isNotNull() & F.col(f"_fc_{f}").isNull() for f in FILTERS]
-        )
-        packed = None
-        for f in FILTERS:
-            i = DIM_COLS.index(f"d_{f}")
-            part = F.shiftleft(F.coalesce(F.col(f"_fc_{f}"), F.lit(0).cast("long")), self.offsets[i])
-            packed = part if packed is None else packed.bitwiseOR(part)
-        fkey = F.when(unknown, F.lit(-1).cast("long")).otherwise(packed)
-        return out.withColumn("fkey", fkey).drop(*[f"_fc_{f}" for f in FILTERS])
-
-    def filter_bits(self, gid: int) -> int:
-        return sum(self.fields[DIM_COLS.index(f"d_{f}")] for j, f in enumerate(FILTERS) if gid >> j & 1)
-
-    def decode(self, df: DataFrame, key: str = "key") -> DataFrame:
-        """Replace a packed key by the eight label columns (NULL for code 0)."""
-        out = df
-        for c, b, o in zip(DIM_COLS, self.bits, self.offsets):
-            code = F.shiftright(F.col(key), o).bitwiseAND(F.lit((1 << b) - 1))
-            out = out.withColumn(f"_c_{c}", code)
-        for c in DIM_COLS:
-            d = self.dictionaries[c].select(F.col("_v").alias(c), F.col("_code").alias(f"_d_{c}"))
-            out = out.join(d, out[f"_c_{c}"] == d[f"_d_{c}"], "left").drop(f"_d_{c}")
-        return out.drop(key, *[f"_c_{c}" for c in DIM_COLS])
-
-
-def _packed_cells(df: DataFrame, codec: DimensionCodec, key_masks: list[int], extra: list[str]) -> DataFrame:
-    """Rows restated once per key mask in use (a literal explode and a bitwise AND)."""
-    variants = F.array(
-        *[F.struct(F.lit(k).alias("keys"), F.lit(codec.mask_bits(k)).cast("long").alias("bits")) for k in key_masks]
-    )
-    out = df.select(*extra, "key", F.explode(variants).alias("_v"))
-    return out.select(F.col("_v.keys").alias("keys"), *extra, F.col("key").bitwiseAND(F.col("_v.bits")).alias("key"))
-
-
-def _packed_variants(cells: DataFrame, pairs: DataFrame, codec: DimensionCodec) -> DataFrame:
-    """Cells joined to the filter subsets used with their key mask, with their filter key."""
-    fbits = pairs.select(
-        "keys",
-        "gid",
-        reduce(
-            lambda a, b: a + b,
-            [F.when(F.col("gid") == g, F.lit(codec.filter_bits(g))).otherwise(F.lit(0)) for g in range(1 << len(FILTERS))],
-        ).cast("long").alias("_fbits"),
-    )
-    joined = cells.join(F.broadcast(fbits), "keys", "inner")
-    return joined.withColumn("fkey", F.col("key").bitwiseAND(F.col("_fbits"))).drop("_fbits")
-
-
-def _packed_match(cells: DataFrame, requests: DataFrame, day: str, within: Column, codec: DimensionCodec) -> DataFrame:
-    c = cells.withColumn("_bin", F.trunc(day, "month")).alias("c")
-    r = requests.alias("r")
-    cond = [
-        F.col("c.keys") == F.col("r.keys"),
-        F.col("c.gid") == F.col("r.gid"),
-        F.col("c.fkey") == F.col("r.fkey"),
-        F.col("c._bin").eqNullSafe(F.col("r._bin")),
-    ]
-    keep = [x for x in cells.columns if x not in ("keys", "gid", "fkey", "key")]
-    return (
-        c.join(r, cond, "inner")
-        .where(within)
-        .select(
-            F.col("r.request_id").alias("request_id"),
-            F.col("c.key").bitwiseAND(F.col("r.group_bits")).alias("key"),
-            *[F.col(f"c.{x}").alias(x) for x in keep],
-        )
-    )
+    """Exact distinct ``entity`` per request group: active days less consecutive active-day pairs.
 
-
-def _packed_distinct(enc: DataFrame, codec, key_masks, pairs, requests, entity: str, out: str) -> DataFrame:
-    active = enc.where(F.col(entity).isNotNull()).select("order_date", "key", entity).distinct()
-    active = _packed_cells(active, codec, key_masks, ["order_date", entity]).distinct()
+    ``together`` brings an entity's rows into one partition before they are
+    restated for each key mask, so the copies are never shuffled.  This suits
+    entities with few rows each; others spread over the key masks.
+    """
+    active = lines.where(F.col(entity).isNotNull()).select("order_date", *DIM_COLS, entity)
+    if together:
+        # A given number keeps adaptive execution from merging partitions by their size before the copies.
+        active = active.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), entity)
+    active = _restated(active.distinct(), key_masks, ["order_date", entity]).distinct()
     # NULL days sort last, so a NULL day's predecessor is a real day and the
     # pair is only counted when both range sides are open.
-    w = Window.partitionBy("keys", "key", entity).orderBy(F.col("order_date").asc_nulls_last())
+    w = Window.partitionBy("keys", *DIM_COLS, entity).orderBy(F.col("order_date").asc_nulls_last())
     active = active.withColumn("_prev", F.lag("order_date").over(w))
-    day_cells = active.groupBy("keys", "key", "order_date").agg(F.count(F.lit(1)).alias("_n"))
-    pair_cells = (
-        active.where(F.col("_prev").isNotNull())
-        .groupBy("keys", "key", "_prev", "order_date")
-        .agg(F.count(F.lit(1)).alias("_pairs"))
-    )
-    n1 = _packed_match(
-        _packed_variants(day_cells, pairs, codec), requests, "order_date", _in_range(F.col("c.order_date")), codec
-    )
-    n1 = n1.groupBy("request_id", "key").agg(F.sum("_n").alias("_n1"))
-    both_in = _in_range(F.col("c._prev")) & _in_range(F.col("c.order_date"))
-    n2 = _packed_match(_packed_variants(pair_cells, pairs, codec), requests, "_prev", both_in, codec)
-    n2 = n2.groupBy("request_id", "key").agg(F.sum("_pairs").alias("_n2"))
-    joined = n1.join(n2, ["request_id", "key"], "left")
-    return joined.select("request_id", "key", (F.col("_n1") - F.coalesce(F.col("_n2"), F.lit(0))).alias(out))
+    # A day's count and the pairs that end on it are cells of one table: _prev is NULL for the first.
+    ends = F.array(F.struct(F.lit(None).cast("date").alias("prev"), F.lit(1).alias("n")))
+    pair = F.array(F.struct(F.col("_prev").alias("prev"), F.lit(-1).alias("n")))
+    both = F.explode(F.when(F.col("_prev").isNull(), ends).otherwise(F.concat(ends, pair)))
+    cells = active.select("keys", *DIM_COLS, "order_date", both.alias("_c"))
+    cells = cells.groupBy("keys", *DIM_COLS, "order_date", F.col("_c.prev").alias("prev")).agg(F.sum("_c.n").alias("n"))
+    within = _in_range(F.col("c.order_date")) & (F.col("c.prev").isNull() | _in_range(F.col("c.prev")))
+    return _match(cells, pairs, requests, "order_date", within).groupBy("request_id", *DIM_COLS).agg(F.sum("n").alias(out))
 
 
 def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per accepted request, group and distinct metric, with its value.
 
-    Lines are reduced to fine cells (day x all dimensions) whose labels are
-    packed into one integer key; each key mask in use (a request's dimensions
-    plus its filtered dimensions) gets its own cells, restated for the filter
-    subsets used with it, and requests join the cells of their masks by
-    equality on masks, filter key and month, with a residual day filter.
+    Lines are reduced to fine cells (day x all dimensions); each key mask in
+    use (a request's dimensions plus its filtered dimensions) gets its own
+    cells, and requests join the cells of their masks by equality on masks,
+    filter values and month, with a residual day filter.
     """
-    lines = _dimension_values(enriched_sales(wh))
-    codec = DimensionCodec.build(lines)
-    if codec is None:
-        return _metric_query_by_labels(wh, requests)
+    lines = written_once(_dimension_values(enriched_sales(wh)), "metric-lines")
+    codes = written_once(label_codes(lines), "metric-labels")
     req = _with_key_masks(accepted_requests(requests))
-    group_bits = reduce(
-        lambda a, b: a + b,
-        [F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.lit(f)).otherwise(F.lit(0)) for i, f in enumerate(codec.fields)],
-    ).cast("long")
-    req = codec.filter_key(req).withColumn("group_bits", group_bits)
-    bounds = lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+    for name in FILTERS:
+        req = _to_code(req, codes, f"f_{name}", f"d_{name}")
+    req = written_once(req, "metric-requests")
+    for c in DIM_COLS:
+        lines = _to_code(lines, codes, c, c)
+    lines = written_once(lines, "metric-coded-lines")
+
+    lo, hi = lines.agg(F.min("order_date"), F.max("order_date")).first()
     bins = _request_bins(req, lo, hi) if lo is not None else req.withColumn("_bin", F.lit(None).cast("date"))
-    req_keys = bins.select("request_id", "keys", "gid", "fkey", "group_bits", "_bin", "start_date", "end_date")
+    bins = bins.select("request_id", "metrics", "mask", "keys", "gid", "_bin", "start_date", "end_date", *FILTER_COLS)
 
-    enc = codec.encode(lines)
     pairs = req.select("keys", "gid").distinct()
-    key_masks = sorted(r["keys"] for r in pairs.select("keys").distinct().collect())
-    fine = enc.groupBy("order_date", "key").agg(
+    key_masks = sorted({r["keys"] for r in pairs.collect()})
+    fine = lines.groupBy("order_date", *DIM_COLS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("revenue"),
@@ -511,34 +267,33 @@ def metric_query(wh: Warehouse, requests: DataFrame) -> DataFrame:
         F.sum(F.col("discount") * F.col("revenue")).alias("discounted"),
     )
     cells = (
-        _packed_cells(fine, codec, key_masks, ["order_date", *MEASURES])
-        .groupBy("keys", "order_date", "key")
+        _restated(fine, key_masks, ["order_date", *MEASURES])
+        .groupBy("keys", "order_date", *DIM_COLS)
         .agg(*[F.sum(c).alias(c) for c in MEASURES])
     )
-    matched = _packed_match(
-        _packed_variants(cells, pairs, codec), req_keys, "order_date", _in_range(F.col("c.order_date")), codec
-    )
-    per_group = matched.groupBy("request_id", "key").agg(*[F.sum(c).alias(c) for c in MEASURES])
-
-    # Each distinct count only for the requests whose metrics need it.
-    for entity, out, needed_by in (
-        ("order_id", "orders", ["orders", "average_order_value"]),
-        ("customer_id", "customers", ["customers"]),
+    matched = _match(cells, pairs, bins, "order_date", _in_range(F.col("c.order_date")))
+    per_group = matched.groupBy("request_id", *DIM_COLS).agg(*[F.sum(c).alias(c) for c in MEASURES])
+
+    # Each distinct count only for the requests whose metrics need it.  Orders
+    # have few lines; a customer may have a large part of all lines.
+    for entity, out, needed_by, together in (
+        ("order_id", "orders", ["orders", "average_order_value"], True),
+        ("customer_id", "customers", ["customers"], False),
     ):
-        dreq = req.where(F.arrays_overlap(F.col("metrics"), F.array(*[F.lit(x) for x in needed_by])))
-        dpairs = dreq.select("keys", "gid").distinct()
-        dmasks = sorted(r["keys"] for r in dpairs.select("keys").distinct().collect())
+        needs = F.arrays_overlap(F.col("metrics"), F.array(*[F.lit(x) for x in needed_by]))
+        dpairs = req.where(needs).select("keys", "gid").distinct()
+        dmasks = sorted({r["keys"] for r in dpairs.collect()})
         if dmasks:
-            dkeys = req_keys.join(dreq.select("request_id"), "request_id", "left_semi")
-            counts = _packed_distinct(enc, codec, dmasks, dpairs, dkeys, entity, out)
-            per_group = per_group.join(counts, ["request_id", "key"], "full")
+            counts = _distinct_counts(lines, dmasks, dpairs, bins.where(needs), entity, out, together)
+            per_group = per_group.join(counts, ["request_id", *DIM_COLS], "left")
         else:
             per_group = per_group.withColumn(out, F.lit(None).cast("bigint"))
 
-    # Requests without dimensions always have their one group (key 0).
-    empty = req.where(F.col("mask") == 0).select("request_id", F.lit(0).cast("long").alias("key"))
-    per_group = per_group.join(empty, ["request_id", "key"], "full")
-    per_group = codec.decode(per_group)
+    # Requests without dimensions always have their one group (all codes 0).
+    empty = req.where(F.col("mask") == 0).select("request_id", *[F.lit(0).alias(c) for c in DIM_COLS])
+    per_group = per_group.join(empty, ["request_id", *DIM_COLS], "full")
+    for c in DIM_COLS:
+        per_group = _to_label(per_group, codes, c)
 
     answered = per_group.join(req.select("request_id", "dims", "metrics"), "request_id", "inner")
     value_of = {

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from .warehouse import Warehouse
+from .warehouse import CORE_TABLES, MART_TABLES, SILVER_TABLES, Warehouse
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -78,7 +78,7 @@ def _dash(spark: SparkSession, root: str):
     from . import dashboard
 
     wh = _wh(spark, root)
-    return dashboard, wh, dashboard.default_filters(wh)
+    return dashboard, wh, dashboard.DashboardFilters()
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -163,23 +163,23 @@ top_customers = _analysis("top_customers", k=10)
 
 # Data quality.
 
-def _quality(name: str):
+def _quality(name: str, stored: list[str]):
     def run(spark: SparkSession, root: str) -> DataFrame:
         from . import quality
 
-        return getattr(quality, name)(_wh(spark, root))
+        return getattr(quality, name)(_wh(spark, root).with_stored(*stored))
 
     run.__name__ = name
     run.__doc__ = f"The {name.replace('_', ' ')} result over the warehouse built from ``root``."
     return run
 
 
-check_not_null = _quality("check_not_null")
-check_unique = _quality("check_unique")
-check_accepted_values = _quality("check_accepted_values")
-check_relationships = _quality("check_relationships")
-check_sales_values = _quality("check_sales_values")
-quality_report = _quality("quality_report")
+check_not_null = _quality("check_not_null", ["silver_sales", "fct_sales"])
+check_unique = _quality("check_unique", ["silver_sales", "fct_sales"])
+check_accepted_values = _quality("check_accepted_values", [])
+check_relationships = _quality("check_relationships", ["silver_sales", "fct_sales"])
+check_sales_values = _quality("check_sales_values", [])
+quality_report = _quality("quality_report", [*SILVER_TABLES, *CORE_TABLES, *MART_TABLES])
 
 
 # Dashboard panels for every logged filter set.
@@ -274,7 +274,7 @@ def _approved(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     from ..session import work_dir
     from .serving import APPROVED_TABLES, publish_approved
 
-    wh = _wh(spark, root)
+    wh = _wh(spark, root).with_stored("silver_sales", "fct_sales")
     approved_root = work_dir(spark, "approved")
     counts = publish_approved(spark, {n: wh.table(n) for n in APPROVED_TABLES}, approved_root)
     return counts, approved_root

@@ -16,7 +16,7 @@ from ..functions import measures as m
 from ..functions.classes import band_order, discount_band, sale_quality
 from ..operators import filter_sets as fs
 from ..operators.ordering import order_keys
-from ..sources.tables import read_table
+from ..sources.tables import read_table, written_once
 from .dashboard import TOP_PRODUCTS, TOP_REGIONS, enriched_sales
 from .warehouse import Warehouse
 
@@ -27,7 +27,8 @@ MONEY_SUMS = {
 
 
 def _lines(wh: Warehouse) -> DataFrame:
-    return enriched_sales(wh).select(
+    """Fact lines with the columns the panels read, stored because each panel reads them several times."""
+    lines = enriched_sales(wh).select(
         "order_date",
         "order_id",
         "customer_id",
@@ -45,6 +46,7 @@ def _lines(wh: Warehouse) -> DataFrame:
         "profit",
         "profit_margin",
     )
+    return written_once(lines, "view-lines")
 
 
 def _money(c: str) -> F.Column:

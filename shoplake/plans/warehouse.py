@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import read_table
+from ..sources.tables import read_table, written_once
 from . import core, marts, silver
 
 
@@ -120,6 +120,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_stored(self, *names: str) -> Warehouse:
+        """The same models, with the named ones computed once, in this order, and read from files."""
+        warehouse = self
+        for name in names:
+            tables = {**warehouse._given, name: written_once(warehouse.table(name), name)}
+            warehouse = Warehouse(self.spark, self.source_root, tables)
+        return warehouse
+
 
 SILVER_TABLES = ["silver_customer", "silver_product", "silver_region", "silver_sales"]
 CORE_TABLES = ["dim_customer", "dim_product", "dim_region", "dim_date", "fct_sales"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import work_dir
 from .schemas import LOG_SCHEMAS, SOURCE_SCHEMAS
 
 
@@ -98,3 +99,14 @@ def stamp_load(df: DataFrame, loaded_at: float) -> DataFrame:
     """
     content = F.to_json(F.struct(*(F.col(f"`{c}`") for c in df.columns)), {"ignoreNullFields": "false"})
     return df.select("*", F.lit(f"{loaded_at:017.6f}").alias("_load_id"), F.sha2(content, 256).alias("_row_uid"))
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder and read back.
+
+    For results that several parts of one query read: they scan the files
+    instead of each computing it again.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
