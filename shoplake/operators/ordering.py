@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import growth
+from ..sources.tables import written_once
 
 
 def previous_row_growth(
@@ -55,3 +56,21 @@ def rank_within(df: DataFrame, group_by: list[str], measure: str, tie_keys: list
     w = Window.partitionBy(*group_by).orderBy(*order_keys(measure, tie_keys))
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked if k is None else ranked.where(F.col(rank_col) <= k)
+
+
+def count_above(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
+    """Add how many rows hold a strictly greater value; NULL for a NULL value.
+
+    Rows are dealt by ranges of the value, ranked within each range, and
+    shifted by the sizes of the ranges above, so no task ranks all rows.  The
+    dealt rows are written first, which fixes each row's range.
+    """
+    value = F.col(value_col)
+    dealt = df.repartitionByRange(value.desc_nulls_last()).withColumn("_range", F.spark_partition_id())
+    dealt = written_once(dealt, "ranges")
+    # One row per range.
+    sizes = dealt.groupBy("_range").agg(F.count(value).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("_range", before.alias("_before"))
+    position = F.rank().over(Window.partitionBy("_range").orderBy(value.desc_nulls_last())) - 1 + F.col("_before")
+    return dealt.join(offsets, "_range").withColumn(out_col, F.when(value.isNotNull(), position)).drop("_range", "_before")

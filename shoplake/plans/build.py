@@ -25,7 +25,8 @@ REPORT_SCHEMA = "layer string, check_id string, table_name string, kind string,
 PARTITIONING = {"fct_sales": ["order_month"]}
 
 
-def _store_table(store: TableStore, name: str, df: DataFrame, run_id: str) -> DataFrame:
+def write_gold(store: TableStore, name: str, df: DataFrame, run_id: str) -> DataFrame:
+    """Write a gold table as run ``run_id``, not yet published, and read it back."""
     parts = PARTITIONING.get(name)
     if parts:
         df = df.withColumn("order_month", F.trunc("order_date", "month"))
@@ -53,12 +54,12 @@ def build_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], gold_root
         stored: dict[str, DataFrame] = {}
         if ok:
             for name in CORE_TABLES:
-                stored[name] = _store_table(store, name, wh.table(name), run_id)
+                stored[name] = write_gold(store, name, wh.table(name), run_id)
             wh = Warehouse(spark, tables={**bronze, "silver_sales": silver_sales, **stored})
             ok = _run_checks(wh, "core", rows)
         if ok:
             for name in MART_TABLES:
-                stored[name] = _store_table(store, name, wh.table(name), run_id)
+                stored[name] = write_gold(store, name, wh.table(name), run_id)
             wh = Warehouse(spark, tables={**bronze, "silver_sales": silver_sales, **stored})
             ok = _run_checks(wh, "marts", rows)
         if ok:

@@ -133,6 +133,16 @@ def dashboard_page(spark: SparkSession, root: str) -> DataFrame:
     return d.dashboard_page(wh, f)
 
 
+def published_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import work_dir
+    from .published_dashboard import publish_dashboard_tables, published_panels
+
+    _, wh, f = _dash(spark, root)
+    gold_root = work_dir(spark, "dashboard")
+    publish_dashboard_tables(wh, gold_root)
+    return published_panels(spark, gold_root, f)
+
+
 # Analyses.
 
 def _analysis(name: str, **kwargs):
@@ -232,6 +242,33 @@ approx_market_reach = _audit("approx_market_reach")
 late_arrivals = _audit("late_arrivals")
 
 
+# Changes from load to load, customer segments and baskets.
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import work_dir
+    from .history import dimension_history as run
+
+    return run(_wh(spark, root), work_dir(spark, "history"))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    from .history import revenue_restatements as run
+
+    return run(_wh(spark, root))
+
+
+def customer_recency_frequency(spark: SparkSession, root: str) -> DataFrame:
+    from .customers import customer_recency_frequency as run
+
+    return run(_wh(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    from .customers import products_bought_together as run
+
+    return run(_wh(spark, root))
+
+
 # Business questions by metric and dimension names.
 
 def metric_request_validation(spark: SparkSession, root: str) -> DataFrame:

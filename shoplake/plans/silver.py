@@ -23,9 +23,9 @@ from ..functions.measures import ratio
 from ..operators.dedup import latest_per_key
 
 
-def silver_customer(bronze: DataFrame) -> DataFrame:
-    latest = latest_per_key(bronze, "customer_id")
-    return latest.select(
+def clean_customer_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Cleaned customer columns of any copies; ``keep`` passes extra source columns through."""
+    return df.select(
         clean("customer_id").alias("customer_id"),
         clean("first_name").alias("first_name"),
         clean("last_name").alias("last_name"),
@@ -38,23 +38,33 @@ def silver_customer(bronze: DataFrame) -> DataFrame:
         clean("occupation").alias("occupation"),
         decode("home_owner", HOME_OWNER_CODES).alias("is_home_owner"),
         F.col("_load_id").alias("load_id"),
+        *(keep or []),
     )
 
 
-def silver_product(bronze: DataFrame) -> DataFrame:
-    latest = latest_per_key(bronze, "product_code")
-    return latest.select(
+def silver_customer(bronze: DataFrame) -> DataFrame:
+    return clean_customer_columns(latest_per_key(bronze, "customer_id"))
+
+
+def clean_product_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Cleaned product columns of any copies; ``keep`` passes extra source columns through."""
+    return df.select(
         clean("product_code").alias("product_code"),
         clean("product").alias("product_name"),
         clean("category").alias("category"),
         clean("subcategory").alias("subcategory"),
         F.col("_load_id").alias("load_id"),
+        *(keep or []),
     )
 
 
-def silver_region(bronze: DataFrame) -> DataFrame:
-    latest = latest_per_key(bronze, "region_code")
-    return latest.select(
+def silver_product(bronze: DataFrame) -> DataFrame:
+    return clean_product_columns(latest_per_key(bronze, "product_code"))
+
+
+def clean_region_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Cleaned region columns of any copies; ``keep`` passes extra source columns through."""
+    return df.select(
         clean("region_code").alias("region_code"),
         clean("city").alias("city"),
         clean("state").alias("state"),
@@ -64,9 +74,14 @@ def silver_region(bronze: DataFrame) -> DataFrame:
         clean("region").alias("region"),
         clean("market").alias("market"),
         F.col("_load_id").alias("load_id"),
+        *(keep or []),
     )
 
 
+def silver_region(bronze: DataFrame) -> DataFrame:
+    return clean_region_columns(latest_per_key(bronze, "region_code"))
+
+
 def clean_sales_columns(df: DataFrame, keep: dict[str, str] | None = None) -> DataFrame:
     """Cleaned sales columns of already-selected copies (invalid values kept).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .publish import TableStore, new_run_id
 from .schemas import SOURCE_SCHEMAS
-from .tables import check_schema
+from .tables import check_schema, stamp_load
 
 
 def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], bronze_root: str) -> DataFrame:
@@ -38,6 +38,11 @@ def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], bronze_root:
     return out
 
 
+def land_extract(spark: SparkSession, extracted: dict[str, DataFrame], loaded_at: float, bronze_root: str) -> DataFrame:
+    """Land freshly extracted tables, which have no load stamps yet, as one load that replaces the previous bronze."""
+    return bronze_load(spark, {name: stamp_load(df, loaded_at) for name, df in extracted.items()}, bronze_root)
+
+
 def read_bronze(spark: SparkSession, bronze_root: str) -> dict[str, DataFrame]:
     """The published bronze tables keyed by name."""
     store = TableStore(spark, bronze_root)
