@@ -106,6 +106,16 @@ def test_passages_found_and_short_ones_left(spark):
         assert len(own) >= 50 and len(set(own) & set(long.split())) >= 45
 
 
+def test_every_passage_of_a_pair_is_returned(spark):
+    rng = random.Random(14)
+    p, q = prose(rng, 80), prose(rng, 60)
+    docs = [(1, f"{p} {prose(rng, 150)} {q}"), (2, f"{q} {prose(rng, 200)} {p} {prose(rng, 90)}")]
+    found = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    # Up to a quarter of a passage's length may be unlike words at its ends.
+    wanted = {(260, 0), (0, 230)}
+    assert len(found) == 2 and all(any(abs(a - r["first_word"]) < 25 and b == r["other_first_word"] for r in found) for a, b in wanted)
+
+
 def test_compact_windows_equal_direct_search():
     rng = np.random.default_rng(5)
     for _ in range(200):
