@@ -116,6 +116,19 @@ def test_every_passage_of_a_pair_is_returned(spark):
     assert len(found) == 2 and all(any(abs(a - r["first_word"]) < 25 and b == r["other_first_word"] for r in found) for a, b in wanted)
 
 
+def test_passages_found_among_many_with_edits_and_other_surroundings(spark):
+    rng = random.Random(15)
+    long = prose(rng, 50).split()
+    docs = [(i, f"{prose(rng, 60)} {' '.join(long)} {prose(rng, 60)}") for i in range(60)]
+    docs += [(i, " ".join([prose(rng, 60), *long[: i % 50], "changed", *long[i % 50 + 1 :], prose(rng, 60)])) for i in range(100, 150)]
+    docs += [(i, docs[0][1]) for i in range(200, 205)] + [(210, "short copy"), (211, "short copy")]
+    found = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))
+    linked = components(found.select(found["doc_id"].alias("a"), found["other_id"].alias("b"))).collect()
+    assert {r["node"]: r["component"] for r in linked} == {d: 0 for d, _ in docs if d < 210}
+    words = len(docs[0][1].split())
+    assert {tuple(r)[1:] for r in found.where("doc_id >= 200").collect()} == {(0, words, 0, 0, words)}
+
+
 def test_compact_windows_equal_direct_search():
     rng = np.random.default_rng(5)
     for _ in range(200):
