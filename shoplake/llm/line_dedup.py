@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from .common import components, read_parquet_table, stored
 
 MAX_EDITS = 2
-#: Shorter lines carry too little to call them repeated, and always stay.
-MIN_CHARS = 32
+#: Shorter lines count as repeated only if equal, as a few edits make quite another
+#: line of them.  At this length each segment still has four characters.
+MIN_CHARS = 12
 #: Up to so many lines with a common segment are compared pair by pair.
 PAIRED = 1024
 REMEMBERED = 300_000
@@ -245,15 +246,17 @@ def repeated_lines(df: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     Lines are equal or linked by steps of at most ``limit`` edits.  Of linked
     lines the one in the smallest document id stays, and of several there the
-    first.  Lines of under MIN_CHARS characters always stay.  Rows with a null
-    id or text have no lines here; rows with the same id count as one
-    document.  Lines are told apart by a 64-bit hash.
+    first.  Lines of under MIN_CHARS characters are only linked to equal ones,
+    and empty lines always stay.  Rows with a null id or text have no lines
+    here; rows with the same id count as one document.  Lines are told apart by
+    a 64-bit hash.
     """
     split = df.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("position", "line")
     )
-    split = split.where(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
-    linked = stored(components(similar_lines(split.select("id", "line"), limit)), "families")
+    split = split.where("line <> ''").withColumn("id", F.xxhash64("line"))
+    long = split.where(F.length("line") >= MIN_CHARS)
+    linked = stored(components(similar_lines(long.select("id", "line"), limit)), "families")
     places = split.select("doc", "position", "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
     places = stored(places.select("doc", "position", F.coalesce("component", "id").alias("family")), "places")
     first = places.groupBy("family").agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -35,7 +35,7 @@ def test_banded_distance_equals_full_table():
 
 def expected(docs, limit=2):
     """Dropped (document, position) pairs, by comparing every line with every other."""
-    lines = [(d, i, x) for d, t in docs if d is not None and t for i, x in enumerate(t.split("\n")) if len(x) >= MIN_CHARS]
+    lines = [(d, i, x) for d, t in docs if d is not None and t for i, x in enumerate(t.split("\n")) if x]
     lines = sorted(set(lines))
     group = list(range(len(lines)))
     changed = True
@@ -43,7 +43,8 @@ def expected(docs, limit=2):
         changed = False
         for i in range(len(lines)):
             for j in range(i):
-                if group[i] != group[j] and distance(lines[i][2], lines[j][2]) <= limit:
+                allowed = limit if min(len(lines[i][2]), len(lines[j][2])) >= MIN_CHARS else 0
+                if group[i] != group[j] and distance(lines[i][2], lines[j][2]) <= allowed:
                     group[i] = group[j] = min(group[i], group[j])
                     changed = True
     return {lines[i][:2] for i in range(len(lines)) if group[i] != i}
@@ -60,6 +61,12 @@ def test_same_lines_as_all_pairs(spark, monkeypatch, paired):
     assert {(r["doc_id"], p) for r in found.collect() for p in r["dropped"]} == expected(docs)
 
 
+def test_short_lines_repeat_if_equal(spark):
+    rows = [(1, "Menu\n\nRead more here"), (2, "Menu\nMenus\n\nRead more there"), (3, "own\nMenu")]
+    kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, rows[0][1]), (2, "Menus\n"), (3, "own")]
+
+
 def test_rows_and_columns_stay(spark):
     line = "a line that is long enough to be called repeated"
     rows = [(1, line + "\nshort", "x"), (2, "own words\n" + line, None), (3, None, "z")]
