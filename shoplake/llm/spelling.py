@@ -12,6 +12,7 @@ most, which leaves few blocks of the same and the adjacent lengths to compare.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -25,11 +26,13 @@ from .common import slices, stored
 WORD = re.compile("[a-zÀ-ÿ]+")
 # Basic small letters and the characters from À to ÿ.
 LETTERS = "".join(map(chr, [*range(0x61, 0x7B), *range(0xC0, 0x100)]))
+# Column of each Latin-1 code in the count vectors; 0 is for all others.
+COLUMN = np.array([LETTERS.find(chr(c)) + 1 for c in range(256)])
 SHORTEST = 5
 LEAST_COUNT = 3
 LEAD = 2
 BLOCK_WORDS = 1024
-GROUPS = 6
+MOST_GROUPS = 10
 # Numbers of letters count up to this one in a block's key.
 MOST_LETTERS = 63
 COUNTED_AT_ONCE = 300_000
@@ -63,8 +66,16 @@ def word_counts(df: DataFrame, text: str = "text", shortest: int = SHORTEST, lea
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
+def _groups_for(words: int) -> int:
+    """More words need more groups of letters, so that blocks keep some hundred words."""
+    return min(MOST_GROUPS, max(1, round(math.log2(max(words, 1)) / 1.2 - 11)))
+
+
 def _blocks(words: DataFrame, groups: int) -> DataFrame:
-    """``key``, ``part`` and the words of each block, crowded keys split into parts of bounded size."""
+    """``key``, ``part`` and the words of each block, crowded keys split into parts of bounded size.
+
+    ``codes`` holds a row of Latin-1 letters for each word, filled up with zeros, and ``n`` the words' counts.
+    """
     key = F.lit(0).cast("long")
     for g in range(groups):
         others = F.translate("word", LETTERS[g::groups], "")
@@ -73,7 +84,10 @@ def _blocks(words: DataFrame, groups: int) -> DataFrame:
     keyed = words.select("word", "n", key.alias("key"))
     parts = keyed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_WORDS).alias("parts"))
     part = F.pmod(F.xxhash64("word"), "parts").alias("part")
-    return keyed.join(parts, "key").groupBy("key", part).agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"))
+    found = keyed.join(parts, "key").groupBy("key", part)
+    found = found.agg(F.max(F.char_length("word")).alias("width"), F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"))
+    letters = F.array_join(F.transform("words", lambda w: F.rpad(w["word"], F.col("width"), "\0")), "")
+    return found.select("key", "part", F.encode(letters, "ISO-8859-1").alias("codes"), F.col("words.n").alias("n"))
 
 
 def _key_steps(groups: int) -> list[int]:
@@ -85,48 +99,57 @@ def _key_steps(groups: int) -> list[int]:
 class _Block:
     """Words of a block as letter codes and as count vectors."""
 
-    def __init__(self, entries: pa.Array):
-        self.words = entries.field("word").to_pylist()
-        self.n = entries.field("n").to_numpy()
-        self.length = np.array([len(w) for w in self.words])
-        width = int(self.length.max()) + 1
-        letters = np.frombuffer("".join(w.ljust(width, "\0") for w in self.words).encode("latin-1"), np.uint8)
-        self.codes = letters.reshape(-1, width)
-        # Sums of squares stay exact in 32 bits up to 4,096 letters a word.
-        kind = np.float32 if width <= 4096 else np.float64
-        cells = self.codes + 256 * np.arange(len(self.words))[:, None]
-        counts = np.bincount(cells.ravel(), minlength=256 * len(self.words)).reshape(-1, 256)
-        self.counts = counts[:, [ord(c) for c in LETTERS]].astype(kind)
-        self.squares = np.einsum("ij,ij->i", self.counts, self.counts)
+    def __init__(self, codes: pa.Scalar, n: pa.Scalar):
+        self.n = n.values.to_numpy()
+        self.codes = np.frombuffer(codes.as_buffer(), np.uint8).reshape(len(self.n), -1)
+        size, width = self.codes.shape
+        self.length = np.count_nonzero(self.codes, axis=1)
+        # Sums of squares stay exact in 32 bits up to 2,048 letters a word.
+        kind = np.float32 if width <= 2048 else np.float64
+        cells = COLUMN[self.codes] + (len(LETTERS) + 1) * np.arange(size)[:, None]
+        counts = np.bincount(cells.ravel(), minlength=size * (len(LETTERS) + 1))
+        self.counts = counts.reshape(size, -1)[:, 1:].astype(kind)
+        self.squares = np.einsum("ij,ij->i", self.counts, self.counts)[:, None]
+
+    def names(self, places: np.ndarray) -> list[str]:
+        return [self.codes[x].tobytes().rstrip(b"\0").decode("latin-1") for x in places]
 
 
 def _one_edit(a: _Block, b: _Block, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Which pairs differ by exactly one letter; each word of ``b`` is as long as its partner or one letter longer."""
     width = max(a.codes.shape[1], b.codes.shape[1])
-    short, long = (np.pad(x.codes, ((0, 0), (0, width - x.codes.shape[1]))) for x in (a, b))
+    short, long = (np.zeros((len(x.codes), width), np.uint8) for x in (a, b))
+    short[:, : a.codes.shape[1]], long[:, : b.codes.shape[1]] = a.codes, b.codes
     out = np.zeros(len(i), bool)
     step = max(1, COMPARED_AT_ONCE // width)
     for lo in range(0, len(i), step):
-        here = slice(lo, lo + step)
-        s, t = short[i[here]], long[j[here]]
+        s, t = short[i[lo : lo + step]], long[j[lo : lo + step]]
         differ = s != t
-        first = differ.argmax(axis=1)
-        # A longer word must go on like the shorter one after the letter it has more.
-        moved = (s[:, :-1] != t[:, 1:]) & (np.arange(width - 1) >= first[:, None])
-        same_length = a.length[i[here]] == b.length[j[here]]
-        out[here] = np.where(same_length, differ.sum(axis=1) == 1, ~moved.any(axis=1))
+        near = differ.sum(axis=1) == 1
+        more = np.flatnonzero(a.length[i[lo : lo + step]] != b.length[j[lo : lo + step]])
+        if len(more):
+            # A longer word must go on like the shorter one after the letter it has more.
+            first = differ[more].argmax(axis=1)[:, None]
+            near[more] = ~((s[more, :-1] != t[more, 1:]) & (np.arange(width - 1) >= first)).any(axis=1)
+        out[lo : lo + step] = near
     return out
 
 
 def _near_pairs(a: _Block, b: _Block) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``a`` and ``b`` of the words one edit apart."""
-    distance = a.squares[:, None] + b.squares - 2 * (a.counts @ b.counts.T)
-    longer = b.length - a.length[:, None]
-    i, j = np.nonzero((distance > 0) & (distance <= 2) & (abs(longer) <= 1))
-    up = longer[i, j] >= 0
+    # One product gives |x|^2 + |y|^2 - 2xy for all pairs.
+    one = np.ones((1, 1), a.counts.dtype)
+    left = np.hstack([a.counts * -2, a.squares, np.broadcast_to(one, a.squares.shape)])
+    right = np.hstack([b.counts, np.broadcast_to(one, b.squares.shape), b.squares])
+    distance = left @ right.T
+    # Words of the same letters have distance zero and are never one edit apart.
+    i, j = np.divmod(np.flatnonzero((distance <= 2) & (distance > 0)), len(b.n))
+    longer = b.length[j] - a.length[i]
     near = np.zeros(len(i), bool)
-    near[up] = _one_edit(a, b, i[up], j[up])
-    near[~up] = _one_edit(b, a, j[~up], i[~up])
+    for up, x, y, p, q in ((longer >= 0, a, b, i, j), (longer < 0, b, a, j, i)):
+        up &= abs(longer) <= 1
+        if up.any():
+            near[up] = _one_edit(x, y, p[up], q[up])
     return i[near], j[near]
 
 
@@ -135,31 +158,38 @@ def _strongest(a: _Block, b: _Block, i: np.ndarray, j: np.ndarray) -> list:
     order = np.lexsort((j, -b.n[j], i))
     i, j = i[order], j[order]
     own, at, times = np.unique(i, return_index=True, return_counts=True)
-    return [[a.words[x] for x in own], times, b.n[j[at]], [b.words[x] for x in j[at]]]
+    return [a.names(own), times.tolist(), b.n[j[at]].tolist(), b.names(j[at])]
 
 
-def near_words(words: DataFrame, groups: int = GROUPS) -> DataFrame:
+def near_words(words: DataFrame, groups: int | None = None) -> DataFrame:
     """``word``, ``n_near`` (words one edit away) and ``best`` (count and name of the most common of them).
 
     ``words`` has distinct words of LETTERS with their counts ``n``.  Words
-    without a near word are left out.  More ``groups`` make more and smaller
-    blocks, for larger vocabularies; the result is the same.
+    without a near word are left out.  ``groups`` of letters decide how many
+    blocks there are, by default as the number of words asks for; the result is the same.
     """
+    groups = groups or _groups_for(words.count())
     blocks = stored(_blocks(words, groups), "word-blocks")
     steps = F.explode(F.array(*(F.lit(s).cast("long") for s in _key_steps(groups)))).alias("step")
-    left = blocks.select("key", "part", F.col("words").alias("left"), steps).withColumn("key", F.col("key") + F.col("step"))
-    right = blocks.select("key", F.col("part").alias("other"), F.col("words").alias("right"))
+    left = blocks.select("key", "part", F.struct("codes", "n").alias("left"), steps).withColumn("key", F.col("key") + F.col("step"))
+    right = blocks.select("key", F.col("part").alias("other"), F.struct("codes", "n").alias("right"))
     pairs = left.join(right, "key").where("step <> 0 or part <= other")
     own = (F.col("step") == 0) & (F.col("part") == F.col("other"))
 
     def compare(batches):
         for batch in batches:
+            found = [[], [], [], []]
             for left, right, same in zip(*batch.columns):
-                a, b = _Block(left.values), _Block(right.values)
+                a, b = _Block(left["codes"], left["n"]), _Block(right["codes"], right["n"])
                 i, j = _near_pairs(a, b)
-                for side in [(a, b, i, j)] if same.as_py() else [(a, b, i, j), (b, a, j, i)]:
-                    if len(i):
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in _strongest(*side)], ["word", "n_near", "n", "name"])
+                for side in ([(a, b, i, j)] if same.as_py() else [(a, b, i, j), (b, a, j, i)]) if len(i) else []:
+                    for column, new in zip(found, _strongest(*side)):
+                        column += new
+                if len(found[0]) > COUNTED_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["word", "n_near", "n", "name"])
+                    found = [[], [], [], []]
+            if found[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["word", "n_near", "n", "name"])
 
     found = pairs.select("left", "right", own.alias("same")).mapInArrow(compare, "word string, n_near long, n long, name string")
     best = F.min(F.struct((-F.col("n")).alias("minus_n"), "name"))
@@ -186,7 +216,7 @@ def _roots(forms: DataFrame) -> DataFrame:
 
 
 def spelling_variants(
-    df: DataFrame, text: str = "text", shortest: int = SHORTEST, least: int = LEAST_COUNT, lead: int = LEAD, groups: int = GROUPS
+    df: DataFrame, text: str = "text", shortest: int = SHORTEST, least: int = LEAST_COUNT, lead: int = LEAD, groups: int | None = None
 ) -> DataFrame:
     """Words of all texts with the more common word that each is a variant of.
 
