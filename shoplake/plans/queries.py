@@ -214,6 +214,14 @@ dashboard_view_top_products = _views("view_top_products")
 dashboard_view_top_regions = _views("view_top_regions")
 
 
+def dashboard_view_filter_options(spark: SparkSession, root: str) -> DataFrame:
+    from .filter_history import view_filter_options
+    from .views import read_views
+
+    wh = _wh(spark, root)
+    return view_filter_options(wh, read_views(wh))
+
+
 def popular_filter_sets(spark: SparkSession, root: str) -> DataFrame:
     from .views import popular_filter_sets as run
 
@@ -350,10 +358,11 @@ def sales_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, root: str) -> DataFrame:
-    """The sales table's files under ``root`` read as a stream."""
+    """The sales table under ``root`` read as a stream, be it one file or a folder of parts."""
+    from ..sources.tables import table_path
     from ..streaming.sales_stream import sales_stream
 
-    return sales_stream(spark, root, "ecom_sales.parquet")
+    return sales_stream(spark, table_path(root, "ecom_sales"))
 
 
 def sales_stream_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, target, _ = _fs(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
+def child_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders directly in ``path``."""
+    fs, target, _ = _fs(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(target)}
+
+
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 

@@ -1,66 +1,100 @@
 """Merge sales loads one by one into a stored cleaned sales table.
 
-Loads are applied in ascending load-id order.  After each commit the state
-records the last applied load, so a stopped run resumes at the first load
-not yet applied.  Consecutive loads may share one commit (``loads_per_commit``):
-the merge is an order-independent max-merge, so the stored table after a
-group of loads equals the table after applying them one at a time, while a
-backfill of thousands of daily loads does not rewrite the table thousands of
-times.
+Loads are applied in ascending load-id order and each is committed on its own.
+A backfill of thousands of loads would pay for as many Spark jobs, so pending
+loads are cleaned and staged together, each commit only moves the marker of the
+last applied load, and readers see staged copies up to that marker.  A finished
+group is folded into the buckets its copies fall into; other buckets stay as
+they are.  A stopped run resumes at the first load not yet applied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .store import SalesStore, clean_copies, merge_latest, silver_columns
+from ..operators.dedup import latest_per_key
+from ..plans.silver import clean_sales_columns
+from ..sources.publish import new_run_id
+from .store import SILVER_SALES, BucketStore, clean_copies, merge_into, merge_latest, silver_columns
 
+LOADS_TOGETHER = 1024
 
-def pending_commits(source: DataFrame, after: str | None, loads_per_commit: int) -> list[str]:
-    """Upper load id of each commit group of loads after ``after``, in order.
 
-    The window runs over one row per distinct load id; only the group
-    boundaries reach the driver.
-    """
-    loads = source.select("_load_id").distinct()
-    if after is not None:
-        loads = loads.where(F.col("_load_id") > F.lit(after))
-    ranked = loads.withColumn("_grp", F.floor((F.row_number().over(Window.orderBy("_load_id")) - 1) / loads_per_commit))
-    bounds = ranked.groupBy("_grp").agg(F.max("_load_id").alias("upper")).orderBy("_grp")
-    return [r["upper"] for r in bounds.collect()]
+def sales_store(spark: SparkSession, root: str) -> BucketStore:
+    return BucketStore(spark, root, {"silver_sales": SILVER_SALES})
+
+
+def _applied(store: BucketStore) -> DataFrame | None:
+    """Staged copies of loads that are applied but not folded in yet."""
+    state = store.state()
+    if not state.get("staged"):
+        return None
+    staged = store.spark.read.schema(SILVER_SALES.columns).parquet(f"{store.root}/staged/run={state['staged']}")
+    return staged.where(F.col("load_id") <= F.lit(state.get("last_load")))
+
+
+def current_sales(store: BucketStore) -> DataFrame:
+    """The table after the last applied load (silver columns)."""
+    staged, stored = _applied(store), store.read("silver_sales")
+    return silver_columns(stored if staged is None else merge_latest(stored, staged))
+
+
+def fold(store: BucketStore) -> None:
+    """Rewrite the buckets that applied copies fall into, and drop the stage."""
+    staged = _applied(store)
+    if staged is not None:
+        store.commit(merge_into(store, latest_per_key(staged, "row_id", ("load_id", "row_uid"))), staged=None)
+
+
+def _stage(store: BucketStore, source: DataFrame, after: str | None, loads: list[str]) -> None:
+    """Write the cleaned copies of ``loads``, the greatest for each line and load."""
+    copies = source.where(F.col("_load_id") <= F.lit(loads[-1]))
+    copies = copies if after is None else copies.where(F.col("_load_id") > F.lit(after))
+    run = new_run_id()
+    latest = latest_per_key(copies, ["row_id", "_load_id"])
+    clean_sales_columns(latest, keep={"_row_uid": "row_uid"}).write.parquet(f"{store.root}/staged/run={run}")
+    store.commit({}, staged=run)
 
 
 def upsert_loads(
     spark: SparkSession,
     source: DataFrame,
     store_root: str,
-    loads_per_commit: int = 512,
-    max_commits: int | None = None,
+    loads_together: int = LOADS_TOGETHER,
+    max_loads: int | None = None,
 ) -> DataFrame:
     """Apply every load not yet applied; returns the stored table's silver columns.
 
-    ``max_commits`` stops after that many commits (a planned stop); a later
-    call resumes where this one ended.
+    ``loads_together`` loads share one staging job; the result is the same for
+    any number.  ``max_loads`` stops after that many loads (a planned stop).
     """
-    if loads_per_commit < 1:
-        raise ValueError("loads_per_commit must be at least 1")
-    store = SalesStore(spark, store_root)
-    last = store.state().get("last_load")
-    for i, upper in enumerate(pending_commits(source, last, loads_per_commit)):
-        if max_commits is not None and i >= max_commits:
+    if loads_together < 1:
+        raise ValueError("loads_together must be at least 1")
+    store = sales_store(spark, store_root)
+    fold(store)
+    left = max_loads
+    while left is None or left > 0:
+        after = store.state().get("last_load")
+        pending = source.select("_load_id").distinct()
+        pending = pending if after is None else pending.where(F.col("_load_id") > F.lit(after))
+        loads = [r[0] for r in pending.orderBy("_load_id").limit(loads_together).collect()]
+        if not loads:
             break
-        batch = source.where(F.col("_load_id") <= F.lit(upper))
-        if last is not None:
-            batch = batch.where(F.col("_load_id") > F.lit(last))
-        store.commit(merge_latest(store.read(), clean_copies(batch)), last_load=upper)
-        last = upper
-    return silver_columns(store.read())
+        _stage(store, source, after, loads)
+        for load in loads[:left]:
+            store.commit({}, last_load=load)
+        if left is not None:
+            left -= len(loads)
+            if left < 0:
+                break
+        fold(store)
+    return current_sales(store)
 
 
 def reapply_load(spark: SparkSession, source: DataFrame, store_root: str, load_id: str) -> DataFrame:
     """Merge one already applied load again; the stored rows do not change."""
-    store = SalesStore(spark, store_root)
-    batch = source.where(F.col("_load_id") == F.lit(load_id))
-    store.commit(merge_latest(store.read(), clean_copies(batch)))
-    return silver_columns(store.read())
+    store = sales_store(spark, store_root)
+    fold(store)
+    store.commit(merge_into(store, clean_copies(source.where(F.col("_load_id") == F.lit(load_id)))))
+    return current_sales(store)

@@ -2,52 +2,41 @@
 
 Sales copies arrive in any order and in any micro-batches, re-deliveries
 included.  Each micro-batch is merged into the stored silver table with the
-silver max-merge rule (``foreachBatch``).  The batch id is recorded with every
-commit, so a batch replayed after a restart is skipped: rows are neither lost
-nor doubled.  The daily mart is kept current by recomputing only the days a
-batch touched (the old and the new day of every replaced line), which
-withdraws the contribution of superseded copies, including from the
-distinct counts that cannot be subtracted.
+silver max-merge rule (``foreachBatch``) and commits all tables at once with its
+batch id, so a batch replayed after a stop is skipped: rows are neither lost nor
+doubled.  The daily mart is kept by retraction (see ``daily``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..plans.core import fct_sales
-from ..plans.marts import mart_sales_daily
+from ..sources.publish import is_folder
 from ..sources.schemas import ECOM_SALES
-from .store import STORED_SCHEMA, SalesStore, StoredTable, clean_copies, merge_latest, silver_columns
+from ..sources.tables import written_once
+from .daily import DAILY_TABLES, daily_mart, daily_parts, replaced_lines
+from .store import SILVER_SALES, BucketStore, clean_copies, merge_into, silver_columns
 
 
-def sales_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Sales copies read as a stream of the Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(ECOM_SALES).option("pathGlobFilter", file_glob)
+def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales copies read as a stream of the Parquet files in the folder ``path``, or of the one file ``path``."""
+    reader = spark.readStream.schema(ECOM_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
-def _merge_batch(store: SalesStore, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
-    """Merge one micro-batch; returns (previous table, merged table) or None if already applied."""
-    if store.state().get("batch", -1) >= batch_id:
-        return None
-    before = store.read()
-    merged = merge_latest(before, clean_copies(batch))
-    return before, merged
 
-
-def run_silver_stream(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
-    """Run the stream to the end of the available input; returns the stored silver rows."""
-    store = SalesStore(spark, store_root)
+def _run(store: BucketStore, stream: DataFrame, checkpoint: str, parts: Callable[[DataFrame], dict]) -> None:
+    """Run the stream to the end of the available input, committing what ``parts`` writes for each batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_batch(store, batch, batch_id)
-        if merged is not None:
-            store.commit(merged[1], batch=batch_id)
+        if store.state().get("batch", -1) < batch_id:
+            store.commit(parts(written_once(clean_copies(batch), "batch")), batch=batch_id)
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -56,7 +45,13 @@ def run_silver_stream(spark: SparkSession, stream: DataFrame, store_root: str, c
         .start()
     )
     query.awaitTermination()
-    return silver_columns(store.read())
+
+
+def run_silver_stream(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
+    """Run the stream to the end of the available input; returns the stored silver rows."""
+    store = BucketStore(spark, store_root, {"silver_sales": SILVER_SALES})
+    _run(store, stream, checkpoint, lambda batch: merge_into(store, batch))
+    return silver_columns(store.read("silver_sales"))
 
 
 def run_daily_metrics_stream(
@@ -67,39 +62,15 @@ def run_daily_metrics_stream(
     store_root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Run the stream; the stored daily mart is updated per batch. Returns the mart."""
-    silver_store = SalesStore(spark, store_root)
-    daily = StoredTable(spark, store_root, "mart_sales_daily", _daily_schema(spark, silver_product, silver_region))
+    """Run the stream; the stored daily sums are updated per batch.  Returns the mart.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if daily.state().get("batch", -1) >= batch_id:
-            return
-        merged = _merge_batch(silver_store, batch, batch_id)
-        if merged is not None:
-            silver_store.commit(merged[1], batch=batch_id)
-        # After a stop between the two commits the silver rows are already merged;
-        # the rows before that still tell which days the replaced lines were on.
-        incoming = clean_copies(batch).select("row_id")
-        old_days = silver_store.read("previous").join(incoming, "row_id", "left_semi").select("order_date")
-        current = silver_store.read()
-        new_days = current.join(incoming, "row_id", "left_semi").select("order_date")
-        touched = old_days.unionByName(new_days).distinct()
-        lines = current.join(touched, current["order_date"].eqNullSafe(touched["order_date"]), "left_semi")
-        rebuilt = mart_sales_daily(fct_sales(silver_columns(lines), silver_product, silver_region))
-        previous = daily.read()
-        kept = previous.join(touched, previous["order_date"].eqNullSafe(touched["order_date"]), "left_anti")
-        daily.commit(kept.unionByName(rebuilt), batch=batch_id)
-
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return daily.read()
+    The product and region tables must stay the same while the store is in use.
+    """
+    store = BucketStore(spark, store_root, {"silver_sales": SILVER_SALES, **DAILY_TABLES})
 
+    def parts(batch: DataFrame) -> dict:
+        changes = written_once(replaced_lines(store, batch, silver_product, silver_region), "changed-lines")
+        return {**merge_into(store, batch), **daily_parts(store, changes)}
 
-def _daily_schema(spark: SparkSession, silver_product: DataFrame, silver_region: DataFrame):
-    empty_lines = spark.createDataFrame([], STORED_SCHEMA)
-    return mart_sales_daily(fct_sales(silver_columns(empty_lines), silver_product, silver_region)).schema
+    _run(store, stream, checkpoint, parts)
+    return daily_mart(store)

@@ -14,8 +14,10 @@ from shoplake.plans.core import fct_sales
 from shoplake.plans.silver import silver_product, silver_region, silver_sales
 from shoplake.sources.publish import read_text, write_text
 from shoplake.sources.schemas import ECOM_PRODUCT, ECOM_REGION, ECOM_SALES
-from shoplake.streaming.incremental import reapply_load, upsert_loads
-from shoplake.streaming import store as stored_tables
+from shoplake.plans import queries
+from shoplake.streaming import sales_stream as streams
+from shoplake.streaming.incremental import reapply_load, sales_store, upsert_loads
+from shoplake.streaming.store import BucketStore
 from shoplake.streaming.sales_stream import run_daily_metrics_stream, run_silver_stream, sales_stream
 
 from .conftest import data_dir
@@ -47,21 +49,59 @@ def scratch():
     return tempfile.mkdtemp(prefix="shoplake-test-")
 
 
-def test_upsert_resumes_and_reapplies(spark, scratch):
+@pytest.mark.parametrize("together", [1, 2, 50])
+def test_upsert_stops_after_any_load_and_resumes(spark, scratch, together):
     source = spark.createDataFrame(_copies(), ECOM_SALES)
-    expected = _rows(silver_sales(source))
-    partial = upsert_loads(spark, source, scratch, loads_per_commit=1, max_commits=1)
-    assert len(partial.collect()) == 3
-    final = upsert_loads(spark, source, scratch, loads_per_commit=1)
-    assert _rows(final) == expected
+    loads = sorted({r[-2] for r in _copies()})
+    for load in loads:
+        found = upsert_loads(spark, source, scratch, loads_together=together, max_loads=1)
+        assert sales_store(spark, scratch).state()["last_load"] == load
+        assert _rows(found) == _rows(silver_sales(source.where(source["_load_id"] <= load)))
+    assert _rows(upsert_loads(spark, source, scratch)) == _rows(silver_sales(source))
     again = reapply_load(spark, source, scratch, "0000000002.000000")
-    assert _rows(again) == expected
+    assert _rows(again) == _rows(silver_sales(source))
+
+
+def test_each_load_is_a_commit_of_its_own(spark, scratch, monkeypatch):
+    seen, commit = [], BucketStore.commit
+
+    def counted(self, changed, **progress):
+        seen.append(progress.get("last_load"))
+        commit(self, changed, **progress)
+
+    monkeypatch.setattr(BucketStore, "commit", counted)
+    upsert_loads(spark, spark.createDataFrame(_copies(), ECOM_SALES), scratch)
+    assert [x for x in seen if x] == sorted({r[-2] for r in _copies()})
+
+
+def test_a_load_rewrites_only_its_buckets(spark, scratch):
+    many = [(k, *_copies()[0][1:-2], "0000000001.000000", f"u{k}") for k in range(200)]
+    late = (7, *_copies()[0][1:-2], "0000000002.000000", "late")
+    upsert_loads(spark, spark.createDataFrame(many, ECOM_SALES), scratch)
+    before = sales_store(spark, scratch).state()["tables"]["silver_sales"]
+    source = spark.createDataFrame([*many, late], ECOM_SALES)
+    assert _rows(upsert_loads(spark, source, scratch)) == _rows(silver_sales(source))
+    after = sales_store(spark, scratch).state()["tables"]["silver_sales"]
+    assert len(before) > 10 and sum(before[b] != after[b] for b in before) == 1
 
 
 def test_upsert_matches_silver_on_tables(spark, scratch):
-    root = data_dir("odd")
-    source = spark.read.parquet(os.path.join(root, "ecom_sales.parquet"))
-    assert _rows(upsert_loads(spark, source, scratch, loads_per_commit=64)) == _rows(silver_sales(source))
+    source = spark.read.parquet(os.path.join(data_dir("odd"), "ecom_sales.parquet"))
+    stopped = upsert_loads(spark, source, scratch, max_loads=700)
+    assert stopped.count() < source.select("row_id").distinct().count()
+    assert _rows(upsert_loads(spark, source, scratch)) == _rows(silver_sales(source))
+
+
+@pytest.mark.parametrize("parts", [0, 5])
+def test_stream_queries_read_files_and_folders(spark, scratch, parts):
+    """The registered queries, over tables of one file and of a folder of parts."""
+    root = data_dir("sf0.001")
+    if parts:
+        for name in ("ecom_sales", "ecom_product", "ecom_region"):
+            spark.read.parquet(f"{root}/{name}.parquet").repartition(parts).write.parquet(f"{scratch}/{name}.parquet")
+        root = scratch
+    assert _rows(queries.sales_stream_silver(spark, root)) == _rows(queries.silver_sales(spark, root))
+    assert _rows(queries.sales_stream_daily_metrics(spark, root)) == _rows(queries.mart_sales_daily(spark, root))
 
 
 def _write_batches(spark, folder, rows, sizes):
@@ -89,9 +129,9 @@ def test_silver_stream_in_any_batches_with_restart(spark, scratch):
     _write_batches(spark, os.path.join(scratch, "in"), rows, [2, 3, 2])
     flat = _stream_files(spark, os.path.join(scratch, "in"))
     store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
-    run_silver_stream(spark, sales_stream(spark, flat, "*.parquet", 1), store, ckpt)
+    run_silver_stream(spark, sales_stream(spark, flat, 1), store, ckpt)
     # a restart over the same input and checkpoint neither loses nor doubles rows
-    result = run_silver_stream(spark, sales_stream(spark, flat, "*.parquet", 1), store, ckpt)
+    result = run_silver_stream(spark, sales_stream(spark, flat, 1), store, ckpt)
     assert _rows(result) == _rows(silver_sales(spark.createDataFrame(_copies(), ECOM_SALES)))
 
 
@@ -103,35 +143,39 @@ def test_daily_stream_retracts_superseded_copies(spark, scratch):
     regions = spark.createDataFrame([("R1", "c", None, "k", None, None, "r", "m", "1", "z")], ECOM_REGION)
     sp, sr = silver_product(products), silver_region(regions)
     result = run_daily_metrics_stream(
-        spark, sales_stream(spark, flat, "*.parquet", 1), sp, sr, os.path.join(scratch, "t"), os.path.join(scratch, "c")
+        spark, sales_stream(spark, flat, 1), sp, sr, os.path.join(scratch, "t"), os.path.join(scratch, "c")
     )
     batch = mart_sales_daily(fct_sales(silver_sales(spark.createDataFrame(rows, ECOM_SALES)), sp, sr))
     assert _rows(result) == _rows(batch)
 
 
-def test_daily_stream_survives_a_stop_between_its_commits(spark, scratch, monkeypatch):
-    rows = [_copies()[0], _copies()[2]]  # the later copy moves the line to another day
-    _write_batches(spark, os.path.join(scratch, "in"), rows, [1, 1])
+@pytest.mark.parametrize("step", ["merge_into", "daily_parts", "commit"])
+def test_daily_stream_survives_a_stop_at_any_step(spark, scratch, monkeypatch, step):
+    rows = [_copies()[0], _copies()[2], _copies()[3]]  # the later copy moves the line to another day
+    _write_batches(spark, os.path.join(scratch, "in"), rows, [1, 1, 1])
     flat = _stream_files(spark, os.path.join(scratch, "in"))
-    products = spark.createDataFrame([("P1", "N", "C", "S", "1", "x")], ECOM_PRODUCT)
+    # A product listed twice after trimming repeats its lines.
+    products = spark.createDataFrame([("P1", "N", "C", "S", "1", "x"), (" P1", "N", "C", "S", "1", "y")], ECOM_PRODUCT)
     regions = spark.createDataFrame([("R1", "c", None, "k", None, None, "r", "m", "1", "z")], ECOM_REGION)
     sp, sr = silver_product(products), silver_region(regions)
 
     def run():
-        source = sales_stream(spark, flat, "*.parquet", 1)
+        source = sales_stream(spark, flat, 1)
         return run_daily_metrics_stream(spark, source, sp, sr, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
 
-    commit = stored_tables.StoredTable.commit
+    owner = BucketStore if step == "commit" else streams
+    real, calls = getattr(owner, step), []
 
-    def stopped(self, df, **progress):
-        if self.table == "mart_sales_daily" and progress["batch"] == 1:
+    def stopped(*args, **progress):
+        calls.append(step)
+        if len(calls) == 2:
             raise RuntimeError("stopped")
-        commit(self, df, **progress)
+        return real(*args, **progress)
 
-    monkeypatch.setattr(stored_tables.StoredTable, "commit", stopped)
+    monkeypatch.setattr(owner, step, stopped)
     with pytest.raises(Exception, match="stopped"):
         run()
-    monkeypatch.setattr(stored_tables.StoredTable, "commit", commit)
+    monkeypatch.setattr(owner, step, real)
     batch = mart_sales_daily(fct_sales(silver_sales(spark.createDataFrame(rows, ECOM_SALES)), sp, sr))
     assert _rows(run()) == _rows(batch)
 
