@@ -66,6 +66,27 @@ def child_names(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getName() for status in fs.listStatus(target)}
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which is one step on any file system and far cheaper than replacing one."""
+    fs, target, _ = _fs(spark, path)
+    fs.createNewFile(target)
+
+
+def last_name(spark: SparkSession, path: str) -> str | None:
+    """The greatest name directly in ``path``; None if there is none."""
+    fs, target, jvm = _fs(spark, path)
+    if not fs.exists(target):
+        return None
+    listed = fs.listStatus(target)
+    if not len(listed):
+        return None
+    # Sorted on the JVM's side, since every name fetched from there is a call of its own.
+    found = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(listed))
+    jvm.java.lang.System.arraycopy(listed, 0, found, 0, len(listed))
+    jvm.java.util.Arrays.sort(found)
+    return found[len(listed) - 1].getPath().getName()
+
+
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 

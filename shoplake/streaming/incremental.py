@@ -2,8 +2,8 @@
 
 Loads are applied in ascending load-id order and each is committed on its own.
 A backfill of thousands of loads would pay for as many Spark jobs, so pending
-loads are cleaned and staged together, each commit only moves the marker of the
-last applied load, and readers see staged copies up to that marker.  A finished
+loads are cleaned and staged together, a load is committed by creating a file with
+its name, and readers see staged copies up to the last such file.  A finished
 group is folded into the buckets its copies fall into; other buckets stay as
 they are.  A stopped run resumes at the first load not yet applied.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_per_key
 from ..plans.silver import clean_sales_columns
-from ..sources.publish import new_run_id
+from ..sources.publish import last_name, mark, new_run_id
 from .store import SILVER_SALES, BucketStore, clean_copies, merge_into, merge_latest, silver_columns
 
 LOADS_TOGETHER = 1024
@@ -25,13 +25,25 @@ def sales_store(spark: SparkSession, root: str) -> BucketStore:
     return BucketStore(spark, root, {"silver_sales": SILVER_SALES})
 
 
+def last_load(store: BucketStore) -> str | None:
+    """The last applied load."""
+    state = store.state()
+    marked = last_name(store.spark, f"{store.root}/applied/run={state['staged']}") if state.get("staged") else None
+    return marked or state.get("last_load")
+
+
+def apply_load(store: BucketStore, staged: str, load: str) -> None:
+    """Commit one staged load; its copies count from now on."""
+    mark(store.spark, f"{store.root}/applied/run={staged}/{load}")
+
+
 def _applied(store: BucketStore) -> DataFrame | None:
     """Staged copies of loads that are applied but not folded in yet."""
-    state = store.state()
-    if not state.get("staged"):
+    run = store.state().get("staged")
+    if not run:
         return None
-    staged = store.spark.read.schema(SILVER_SALES.columns).parquet(f"{store.root}/staged/run={state['staged']}")
-    return staged.where(F.col("load_id") <= F.lit(state.get("last_load")))
+    staged = store.spark.read.schema(SILVER_SALES.columns).parquet(f"{store.root}/staged/run={run}")
+    return staged.where(F.col("load_id") <= F.lit(last_load(store)))
 
 
 def current_sales(store: BucketStore) -> DataFrame:
@@ -44,17 +56,19 @@ def fold(store: BucketStore) -> None:
     """Rewrite the buckets that applied copies fall into, and drop the stage."""
     staged = _applied(store)
     if staged is not None:
-        store.commit(merge_into(store, latest_per_key(staged, "row_id", ("load_id", "row_uid"))), staged=None)
+        latest = latest_per_key(staged, "row_id", ("load_id", "row_uid"))
+        store.commit(merge_into(store, latest), staged=None, last_load=last_load(store))
 
 
-def _stage(store: BucketStore, source: DataFrame, after: str | None, loads: list[str]) -> None:
-    """Write the cleaned copies of ``loads``, the greatest for each line and load."""
+def _stage(store: BucketStore, source: DataFrame, after: str | None, loads: list[str]) -> str:
+    """Write the cleaned copies of ``loads``, the greatest for each line and load; returns the stage's name."""
     copies = source.where(F.col("_load_id") <= F.lit(loads[-1]))
     copies = copies if after is None else copies.where(F.col("_load_id") > F.lit(after))
     run = new_run_id()
     latest = latest_per_key(copies, ["row_id", "_load_id"])
     clean_sales_columns(latest, keep={"_row_uid": "row_uid"}).write.parquet(f"{store.root}/staged/run={run}")
     store.commit({}, staged=run)
+    return run
 
 
 def upsert_loads(
@@ -75,15 +89,15 @@ def upsert_loads(
     fold(store)
     left = max_loads
     while left is None or left > 0:
-        after = store.state().get("last_load")
+        after = last_load(store)
         pending = source.select("_load_id").distinct()
         pending = pending if after is None else pending.where(F.col("_load_id") > F.lit(after))
         loads = [r[0] for r in pending.orderBy("_load_id").limit(loads_together).collect()]
         if not loads:
             break
-        _stage(store, source, after, loads)
+        staged = _stage(store, source, after, loads)
         for load in loads[:left]:
-            store.commit({}, last_load=load)
+            apply_load(store, staged, load)
         if left is not None:
             left -= len(loads)
             if left < 0:

@@ -15,8 +15,9 @@ from shoplake.plans.silver import silver_product, silver_region, silver_sales
 from shoplake.sources.publish import read_text, write_text
 from shoplake.sources.schemas import ECOM_PRODUCT, ECOM_REGION, ECOM_SALES
 from shoplake.plans import queries
+from shoplake.streaming import incremental
 from shoplake.streaming import sales_stream as streams
-from shoplake.streaming.incremental import reapply_load, sales_store, upsert_loads
+from shoplake.streaming.incremental import last_load, reapply_load, sales_store, upsert_loads
 from shoplake.streaming.store import BucketStore
 from shoplake.streaming.sales_stream import run_daily_metrics_stream, run_silver_stream, sales_stream
 
@@ -55,7 +56,7 @@ def test_upsert_stops_after_any_load_and_resumes(spark, scratch, together):
     loads = sorted({r[-2] for r in _copies()})
     for load in loads:
         found = upsert_loads(spark, source, scratch, loads_together=together, max_loads=1)
-        assert sales_store(spark, scratch).state()["last_load"] == load
+        assert last_load(sales_store(spark, scratch)) == load
         assert _rows(found) == _rows(silver_sales(source.where(source["_load_id"] <= load)))
     assert _rows(upsert_loads(spark, source, scratch)) == _rows(silver_sales(source))
     again = reapply_load(spark, source, scratch, "0000000002.000000")
@@ -63,15 +64,17 @@ def test_upsert_stops_after_any_load_and_resumes(spark, scratch, together):
 
 
 def test_each_load_is_a_commit_of_its_own(spark, scratch, monkeypatch):
-    seen, commit = [], BucketStore.commit
+    source, apply_load = spark.createDataFrame(_copies(), ECOM_SALES), incremental.apply_load
+    seen = []
 
-    def counted(self, changed, **progress):
-        seen.append(progress.get("last_load"))
-        commit(self, changed, **progress)
+    def watched(store, staged, load):
+        apply_load(store, staged, load)
+        seen.append((load, _rows(incremental.current_sales(store))))
 
-    monkeypatch.setattr(BucketStore, "commit", counted)
-    upsert_loads(spark, spark.createDataFrame(_copies(), ECOM_SALES), scratch)
-    assert [x for x in seen if x] == sorted({r[-2] for r in _copies()})
+    monkeypatch.setattr(incremental, "apply_load", watched)
+    upsert_loads(spark, source, scratch)
+    loads = sorted({r[-2] for r in _copies()})
+    assert seen == [(load, _rows(silver_sales(source.where(source["_load_id"] <= load)))) for load in loads]
 
 
 def test_a_load_rewrites_only_its_buckets(spark, scratch):
