@@ -3,8 +3,9 @@
 Vectors are packed into blocks and rounded to 8-bit integers.  The integer
 product of a block of queries and a block of candidates gives every inner
 product up to a known error.  Only pairs whose upper bound reaches the k-th
-largest lower bound are computed again in double precision, and the best of
-each block are merged.
+largest lower bound are computed again in double precision.  A task takes one
+block of queries through a run of candidate blocks and carries the best of each
+query along, so what it returns does not grow with the length of the run.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from .common import read_parquet_table, stored
 
 NEIGHBOURS = 20
+QUERY_ROWS = 1024
 BLOCK_ROWS = 2048
+RUN_BLOCKS = 128
 PAIRS_AT_ONCE = 100_000
 
 
@@ -32,13 +35,25 @@ def usable(column: str):
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def pack(df: DataFrame, id_column: str, vector: str, label: str) -> DataFrame:
-    """Blocks of about BLOCK_ROWS vectors of equal length: ``ids`` and ``vectors`` side by side."""
-    rows = df.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("v"))
-    blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    part = F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(blocks))
-    packed = rows.groupBy(part.alias("block"), F.size("v").alias("width")).agg(F.collect_list(F.struct("id", "v")).alias("rows"))
-    return stored(packed.select("block", "width", "rows.id", F.flatten("rows.v").alias("v")), label)
+def pack(df: DataFrame, id_column: str, vector: str, block_rows: int, label: str) -> tuple[DataFrame, int]:
+    """Blocks of about ``block_rows`` vectors of equal length (``ids`` and ``v`` side by side), and their number.
+
+    Rows equal in id and vector fall into one block and count once.
+    """
+    rows = df.where(usable(vector) & F.col(f"`{id_column}`").isNotNull())
+    rows = rows.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("v"))
+    blocks = max(1, -(-rows.count() // block_rows))
+    part = F.pmod(F.xxhash64("id", "v"), F.lit(blocks))
+    packed = rows.groupBy(part.alias("block"), F.size("v").alias("width")).agg(F.collect_set(F.struct("id", "v")).alias("rows"))
+    return stored(packed.select("block", "width", F.col("rows.id").alias("ids"), F.flatten("rows.v").alias("v")), label), blocks
+
+
+def best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k pairs of highest score for each query, ties to the smaller id."""
+    order = np.lexsort((ids, -score, query))
+    query = query[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], ids[order][kept], score[order][kept]
 
 
 def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,11 +85,8 @@ def best_in_block(query_ids, queries, ids, vectors, k: int) -> list[tuple[np.nda
             [np.empty(0)]
             + [(queries[lo + q[i : i + PAIRS_AT_ONCE]] * vectors[c[i : i + PAIRS_AT_ONCE]]).sum(axis=1) for i in range(0, len(q), PAIRS_AT_ONCE)]
         )
-        order = np.lexsort((ids[c], -score, q))
-        q, c, score = q[order], c[order], score[order]
-        rank = np.arange(len(q)) - np.searchsorted(q, q)
-        kept = rank < k
-        found.append((query_ids[lo + q[kept]], ids[c[kept]], score[kept]))
+        q, other, score = best(q, ids[c], score, k)
+        found.append((query_ids[lo + q], other, score))
     return found
 
 
@@ -83,28 +95,50 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, id_c
 
     A candidate with the query's own id is left out, ties go to the smaller
     id, and a query with fewer candidates gets all of them.  Vectors that are
-    null, zero, or hold a null or non-finite component take no part; vectors
-    of another length than the query's are no candidates.
+    null, zero, or hold a null or non-finite component take no part, nor do rows
+    without an id; vectors of another length than the query's are no
+    candidates.  Repeated rows count once, and empty tables have no neighbours.
     """
-    left = pack(queries.where(usable(vector)), id_column, vector, "queries")
-    right = pack(candidates.where(usable(vector)), id_column, vector, "candidates")
-    right = right.select("width", F.col("id").alias("other_id"), F.col("v").alias("other"))
-    pairs = left.select("width", "id", "v").join(right, "width").repartition(F.xxhash64(F.col("id")[0], F.col("other_id")[0]))
+    left, query_blocks = pack(queries, id_column, vector, QUERY_ROWS, "queries")
+    right, blocks = pack(candidates, id_column, vector, BLOCK_ROWS, "candidates")
+    runs = -(-blocks // RUN_BLOCKS)
+    content = ["width", "ids", "v"]
+    left = left.select("block", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), F.lit(False).alias("candidate"), *content)
+    every = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block")
+    right = right.select(every, F.floor(F.col("block") / RUN_BLOCKS).cast("int").alias("run"), F.lit(True).alias("candidate"), *content)
+    # The queries of a run come first, then its candidates one block after the other.
+    place = ["block", "run"]
+    dealt = left.unionByName(right).repartition(*place).sortWithinPartitions(*place, "candidate")
 
     def compare(batches):
+        now, asked = None, {}
+
+        def finished():
+            for _, _, parts in asked.values():
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts], names=["query_id", "id", "score"])
+
         for batch in batches:
             for i in range(batch.num_rows):
-                width, ids, v, other_ids, other = (column[i] for column in batch.columns)
-                a, b = (x.values.to_numpy().reshape(-1, width.as_py()) for x in (v, other))
-                for found in best_in_block(ids.values.to_numpy(), a, other_ids.values.to_numpy(), b, k):
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "id", "score"])
-
-    found = pairs.mapInArrow(compare, "query_id long, id long, score double")
+                block, run, candidate, width, ids, v = (column[i] for column in batch.columns)
+                if now != (block, run):
+                    yield from finished()
+                    now, asked = (block, run), {}
+                width, ids = width.as_py(), ids.values.to_numpy()
+                v = v.values.to_numpy().reshape(-1, width)
+                if not candidate.as_py():
+                    asked[width] = ids, v, (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+                elif width in asked:
+                    query_ids, vectors, parts = asked[width]
+                    parts = [parts, *best_in_block(query_ids, vectors, ids, v, k)]
+                    asked[width] = query_ids, vectors, best(*map(np.concatenate, zip(*parts)), k)
+        yield from finished()
+
+    found = dealt.mapInArrow(compare, "query_id long, id long, score double")
 
     def merge(key, rows: pd.DataFrame) -> pd.DataFrame:
-        best = heapq.nsmallest(k, set(zip(-rows["score"], rows["id"])))
+        first = heapq.nsmallest(k, zip(-rows["score"], rows["id"]))
         return pd.DataFrame(
-            {"query_id": key[0], "rank": range(1, len(best) + 1), id_column: [i for _, i in best], "score": [-s for s, _ in best]}
+            {"query_id": key[0], "rank": range(1, len(first) + 1), id_column: [i for _, i in first], "score": [-s for s, _ in first]}
         )
 
     return found.groupBy("query_id").applyInPandas(merge, f"query_id long, rank int, `{id_column}` long, score double")
