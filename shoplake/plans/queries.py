@@ -32,6 +32,12 @@ def silver_sales(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).silver_sales
 
 
+def silver_views(spark: SparkSession, root: str) -> DataFrame:
+    from .silver_views import silver_views as run
+
+    return run(spark, root)
+
+
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).dim_customer
 
