@@ -27,7 +27,11 @@ FILTERS = 8
 SIZE = 16
 MIN_TEXTS = 3
 #: Most rows of either label that the classifier is trained on.
-ROWS_PER_LABEL = 3000
+ROWS_PER_LABEL = 2400
+#: Score steps in which labelled texts are counted to choose thresholds.
+STEPS = 1000
+#: A language with fewer toxic texts to calibrate on uses the threshold over all languages.
+LEAST_TOXIC = 20
 EPOCHS = 6
 PAD = " "
 
@@ -157,53 +161,65 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, epochs: int
     return model
 
 
-def thresholds(scores: np.ndarray, labels: np.ndarray, languages: list, least: int = 20) -> dict:
-    """Per language the cut with the best F1; languages with few toxic texts use the cut over all (key None)."""
+def best_cut(counts: np.ndarray) -> float:
+    """The score with the best F1, from how many clean and toxic texts (columns) have each score step (rows)."""
+    clean, toxic = counts[::-1].cumsum(axis=0).T
+    used = np.flatnonzero(counts[::-1].any(axis=1))
+    f1 = 2 * toxic[used] / np.maximum(clean[used] + toxic[used] + toxic[-1], 1)
+    best = int(np.argmax(f1))
+    below = used[best + 1] if best + 1 < len(used) else STEPS
+    # Halfway between the lowest step above the cut and the next one below that holds texts.
+    return float(np.clip((2 * STEPS - 1 - used[best] - below) / 2 / STEPS, 0.35, 0.7))
 
-    def cut(chosen: np.ndarray) -> float:
-        s, y = scores[chosen], labels[chosen]
-        order = np.argsort(-s, kind="stable")
-        hits = np.cumsum(y[order])
-        f1 = 2 * hits / (np.arange(len(s)) + 1 + y.sum())
-        best = int(np.argmax(f1))
-        below = s[order[best + 1]] if best + 1 < len(s) else 0.0
-        return float(np.clip((s[order[best]] + below) / 2, 0.35, 0.7))
 
-    languages = np.array([str(x) for x in languages])
-    found = {None: cut(np.arange(len(scores))) if labels.sum() else 0.5}
-    for language in np.unique(languages):
-        chosen = np.flatnonzero(languages == language)
-        if labels[chosen].sum() >= least:
-            found[str(language)] = cut(chosen)
-    return found
+def thresholds(scored: DataFrame) -> dict:
+    """Per language the cut with the best F1 over all rows of ``scored``; key None has the cut over all languages.
 
-
-def labelled_sample(documents: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> tuple[DataFrame, dict]:
-    """At most ``rows_per_label`` documents of either label, always the same ones, and the size of each class."""
-    labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    ``scored`` has ``lang``, ``score`` and ``toxic``.  Only counts by language
+    and score step leave Spark, so the number of rows has no bound.
+    """
+    step = F.least(F.floor(F.col("score") * STEPS), F.lit(STEPS - 1)).cast("int")
+    counts: dict = {None: np.zeros((STEPS, 2), np.int64)}
+    for row in scored.groupBy(F.col("lang").cast("string").alias("lang"), step.alias("step"), "toxic").count().collect():
+        for language in {None, row["lang"]}:
+            counts.setdefault(language, np.zeros((STEPS, 2), np.int64))[row["step"], row["toxic"]] += row["count"]
+    if not counts[None][:, 1].any():
+        return {None: 0.5}
+    return {name: best_cut(own) for name, own in counts.items() if name is None or own[:, 1].sum() >= LEAST_TOXIC}
+
+
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One row for each labelled id, toxic if any of its rows is, and whether it is kept aside to calibrate on."""
+    aside = F.crc32(F.concat(F.lit("aside "), F.col("doc_id").cast("string"))) % 5 == 0
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    return known.withColumn("aside", aside)
+
+
+def labelled_sample(documents: DataFrame, known: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> tuple[DataFrame, dict]:
+    """One text of at most ``rows_per_label`` ids of either label, always the same ones, and the size of each class."""
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id"), F.col("doc_id")
-    chosen = [labels.where(F.col("toxic") == y).orderBy(*order).limit(rows_per_label) for y in (0, 1)]
-    return documents.select("doc_id", "text", "lang").join(chosen[0].union(chosen[1]), "doc_id"), sizes
+    chosen = [known.where(F.col("toxic") == y).orderBy(*order).limit(rows_per_label) for y in (0, 1)]
+    texts = documents.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), sizes
 
 
 def fit(documents: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> tuple[TextCnn, dict]:
     """Train on a bounded sample of labelled documents and calibrate a threshold for each language.
 
-    A fifth of the sample is kept from training to calibrate on.  Without
-    labelled rows the score is constant and below every threshold.
+    A fifth of all labelled documents is kept from training.  Spark scores
+    every one of them, so thresholds follow the true share of toxic texts.
+    Without labelled rows the score is constant and below every threshold.
     """
-    sample, sizes = labelled_sample(documents, labels, rows_per_label)
-    rows = sorted(sample.collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
-    texts, toxic = [r["text"] or "" for r in rows], np.array([r["toxic"] for r in rows], np.int64)
-    aside = np.array([zlib.crc32(b"aside %d" % r["doc_id"]) % 5 == 0 for r in rows], bool)
+    known = known_labels(labels)
+    sample, sizes = labelled_sample(documents, known.where(~F.col("aside")), rows_per_label)
+    rows = sorted(sample.collect(), key=lambda r: r["doc_id"])
+    toxic = np.array([r["toxic"] for r in rows], np.int64)
     taken = np.maximum(np.bincount(toxic, minlength=2), 1)
     weights = np.array([sizes.get(y, 0) / taken[y] for y in (0, 1)])[toxic] if len(rows) else np.empty(0)
-    learned = np.flatnonzero(~aside)
-    model = train([texts[i] for i in learned], toxic[learned], weights[learned])
-    held = np.flatnonzero(aside)
-    scores = model.score([texts[i] for i in held]) if len(held) else np.empty(0)
-    return model, thresholds(scores, toxic[held], [rows[i]["lang"] for i in held])
+    model = train([r["text"] or "" for r in rows], toxic, weights)
+    aside = documents.select("doc_id", "text", "lang").join(known.where("aside"), "doc_id")
+    return model, thresholds(score_texts(aside, model, keep=["lang", "toxic"]))
 
 
 def score_texts(df: DataFrame, model: TextCnn, text: str = "text", keep: list[str] | None = None) -> DataFrame:
