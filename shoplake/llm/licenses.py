@@ -2,13 +2,16 @@
 
 Word n-grams of a paragraph are hashed into sparse features of a logistic
 regression with one class for each licence family and one for everything else.
-The chance of a family must pass a threshold calibrated on ordinary
-paragraphs, and one of the family's known notices must have most of its words
-in the paragraph, in order.
+Blank lines end a paragraph, other line breaks do not.  Long paragraphs are
+read in overlapping windows, so that a notice inside them stands out.  The
+chance of a family must pass a threshold calibrated on ordinary text, and one
+of the family's known notices must have most of its words in the window, in
+order.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from itertools import count
 
@@ -18,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from .common import map_texts, read_parquet_table
 from .decontamination import common_words, words_of
@@ -52,6 +56,10 @@ NOTICES = {
     "Proprietary": ["All rights reserved.", "No part of this work may be reproduced without written permission"],
 }
 FAMILIES = [*NOTICES]
+BLANK_LINES = re.compile(r"\n\s*\n")
+#: Words in a window, and from one window's start to the next; what they overlap is longer than any notice.
+WINDOW = 40
+STEP = 20
 FEATURES = 1 << 16
 #: Most documents whose paragraphs teach the classifier what is no licence.
 ORDINARY_DOCUMENTS = 400
@@ -116,10 +124,32 @@ def closest_notice(family: str, words: list[str]) -> tuple[float, str]:
     return max((common_words(own, words) / len(own), notice) for own, notice in known)
 
 
-def fit(ordinary: list[str], seed: int = 5) -> LicenceModel:
-    """Train on variants of the known notices and on ordinary paragraphs, a fifth of which calibrates the threshold."""
+def place_of(notice: str, words: list[str]) -> tuple[int, int]:
+    """The shortest start and end in ``words`` that keep all words shared with the notice."""
+    own = words_of(notice)
+    shared, end = common_words(own, words), len(words)
+    while common_words(own, words[: end - 1]) == shared and end:
+        end -= 1
+    start = 0
+    while common_words(own, words[start + 1 : end]) == shared and start < end:
+        start += 1
+    return start, end
+
+
+def windows_of(text: str) -> list[tuple[int, int, list[str]]]:
+    """Paragraph, first word and words of every window of a text."""
+    found = []
+    for i, paragraph in enumerate(BLANK_LINES.split(text)):
+        words = words_of(paragraph)
+        starts = range(0, max(1, len(words) - WINDOW + STEP), STEP)
+        found += [(i, start, words[start : start + WINDOW]) for start in starts if words]
+    return found
+
+
+def fit(ordinary: list[list[str]], seed: int = 5) -> LicenceModel:
+    """Train on variants of the known notices and on windows of ordinary text, a fifth of which calibrates the threshold."""
     rng = np.random.default_rng(seed)
-    plain = [w for w in map(words_of, ordinary) if w and max(closest_notice(f, w)[0] for f in FAMILIES) < CONFIRMED]
+    plain = [w for w in ordinary if max(closest_notice(f, w)[0] for f in FAMILIES) < CONFIRMED]
     aside, plain = plain[::5], [w for i, w in enumerate(plain) if i % 5]
     filler = [x for w in plain for x in w] or ["text"]
     words, labels = list(plain), [len(FAMILIES)] * len(plain)
@@ -129,7 +159,7 @@ def fit(ordinary: list[str], seed: int = 5) -> LicenceModel:
             for _ in range(VARIANTS):
                 kept = [w for w in own if rng.random() > 0.05]
                 start = int(rng.integers(len(filler)))
-                around = filler[start : start + int(rng.integers(0, 12))]
+                around = filler[start : start + int(rng.integers(0, WINDOW - len(own) + 1))]
                 cut = int(rng.integers(len(around) + 1)) if around else 0
                 words.append(around[:cut] + kept + around[cut:])
                 labels.append(label)
@@ -141,40 +171,67 @@ def fit(ordinary: list[str], seed: int = 5) -> LicenceModel:
     return model
 
 
-def ordinary_paragraphs(df: DataFrame, id_column: str, text: str) -> list[str]:
-    """Paragraphs of a bounded sample of documents, always the same ones."""
+def ordinary_windows(df: DataFrame, id_column: str, text: str) -> list[list[str]]:
+    """Windows of a bounded sample of documents, always the same ones; ids are chosen before any text is read."""
     order = F.xxhash64(id_column), F.col(id_column)
-    chosen = df.select(id_column, F.col(text).cast("string").alias("text")).orderBy(*order).limit(ORDINARY_DOCUMENTS)
-    return [line for row in chosen.collect() for line in (row["text"] or "").split("\n")]
+    chosen = df.select(id_column).where(F.col(id_column).isNotNull()).distinct().orderBy(*order).limit(ORDINARY_DOCUMENTS)
+    texts = df.join(F.broadcast(chosen), id_column, "left_semi").groupBy(id_column).agg(F.max(F.col(text).cast("string")).alias("text"))
+    return [words for row in texts.orderBy(*order).collect() for _, _, words in windows_of(row["text"] or "")]
 
 
-def licence_notices(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Paragraphs that state a licence: the id, ``paragraph`` (from 0), ``family``, ``chance``, ``notice`` and ``similarity``.
+def notices_in(model: LicenceModel, windows: list[tuple[int, int, int, list[str]]]) -> list[tuple[int, dict]]:
+    """Confirmed notices of windows given as text number, paragraph, first word and words.
 
-    Null and empty texts state none.  Repeated rows and notices are all
-    returned.  A licence of no known family stays unknown and gives no row.
+    What lies before and after a notice is searched again, as one window can hold several.
     """
-    model = fit(ordinary_paragraphs(df, id_column, text))
-    found = T.StructType(
-        [T.StructField("paragraph", T.IntegerType()), T.StructField("family", T.StringType()), T.StructField("chance", T.DoubleType()),
-         T.StructField("notice", T.StringType()), T.StructField("similarity", T.DoubleType())]
-    )
-    kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("chance", pa.float64()), ("notice", pa.string()), ("similarity", pa.float64())]))
-
-    def scan(texts: list[str]) -> list:
-        places = [(i, j, words_of(line)) for i, whole in enumerate(texts) for j, line in enumerate(whole.split("\n"))]
-        chances = model.chances([p[2] for p in places])
-        rows: list[list] = [[] for _ in texts]
-        best = chances[:, :-1].argmax(axis=1)
+    found = []
+    while windows:
+        chances = model.chances([w[3] for w in windows])
+        best, rest = chances[:, :-1].argmax(axis=1), []
         for k in np.flatnonzero(chances[np.arange(len(best)), best] >= model.threshold):
-            i, j, words = places[k]
+            text, paragraph, first, words = windows[k]
             family = FAMILIES[best[k]]
             similarity, notice = closest_notice(family, words)
             if similarity >= CONFIRMED:
-                rows[i].append({"paragraph": j, "family": family, "chance": float(chances[k, best[k]]), "notice": notice, "similarity": similarity})
-        return [pa.array(rows, kind)]
+                start, end = place_of(notice, words)
+                place = {"paragraph": paragraph, "first_word": first + start, "end_word": first + end}
+                found.append((text, {**place, "family": family, "chance": float(chances[k, best[k]]), "notice": notice, "similarity": similarity}))
+                rest += [(text, paragraph, first, words[:start]), (text, paragraph, first + end, words[end:])]
+        windows = [w for w in rest if w[3]]
+    return found
+
+
+def best_apart(notices: list[dict]) -> list[dict]:
+    """Notices of one text in order of place; of those that overlap, the one most like its template."""
+    kept: dict = {}
+    for own in sorted(notices, key=lambda n: (-n["similarity"], n["first_word"] - n["end_word"], -n["chance"], n["first_word"])):
+        others = kept.setdefault(own["paragraph"], [])
+        if all(own["end_word"] <= o["first_word"] or o["end_word"] <= own["first_word"] for o in others):
+            others.append(own)
+    return sorted((n for own in kept.values() for n in own), key=lambda n: (n["paragraph"], n["first_word"]))
+
+
+def licence_notices(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Licence notices in texts, one row each.
+
+    Returns the id, ``paragraph`` (from 0), ``first_word`` and ``end_word`` in
+    it, ``family``, ``chance``, ``notice`` (the closest known one) and
+    ``similarity``.  Null and empty texts and empty tables have none.  Repeated
+    rows and notices are all returned.  A licence of no known family stays
+    unknown and gives no row.
+    """
+    model = fit(ordinary_windows(df, id_column, text))
+    shape = "array<struct<paragraph:int,first_word:int,end_word:int,family:string,chance:double,notice:string,similarity:double>>"
+    found = T.DataType.fromDDL(shape)
+    kind = to_arrow_type(found)
+
+    def scan(texts: list[str]) -> list:
+        rows: list[list] = [[] for _ in texts]
+        for i, notice in notices_in(model, [(i, *w) for i, whole in enumerate(texts) for w in windows_of(whole)]):
+            rows[i].append(notice)
+        return [pa.array(map(best_apart, rows), kind)]
 
-    notices = map_texts(df, lambda: scan, [T.StructField("notices", T.ArrayType(found))], text, keep=[id_column])
+    notices = map_texts(df, lambda: scan, [T.StructField("notices", found)], text, keep=[id_column])
     return notices.select(id_column, F.inline("notices"))
 
 

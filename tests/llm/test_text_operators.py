@@ -227,7 +227,7 @@ def test_licence_families(spark):
     docs += [(100, "first\nReleased under the MIT License."), (101, "Licensed under CC BY-NC 4.0."), (102, None), (103, "")]
     docs += [(104, "You need a license to drive under the old bridge.")]
     found = licenses.licence_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(100, 1, "MIT"), (101, 0, "CC BY-NC")}
+    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(100, 0, "MIT"), (101, 0, "CC BY-NC")}
 
 
 def test_word_hash_is_stable():
