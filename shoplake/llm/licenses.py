@@ -2,11 +2,11 @@
 
 Word n-grams of a paragraph are hashed into sparse features of a logistic
 regression with one class for each licence family and one for everything else.
-Blank lines end a paragraph, other line breaks do not.  Long paragraphs are
-read in overlapping windows, so that a notice inside them stands out.  The
-chance of a family must pass a threshold calibrated on ordinary text, and one
-of the family's known notices must have most of its words in the window, in
-order.
+Blank lines end a paragraph, other line breaks do not.  Paragraphs are read in
+overlapping windows and line by line, so that a notice inside them stands out.
+The chance of a family must pass a threshold calibrated on ordinary text, and
+one of the family's known notices must have most of its words in the window,
+in order.
 """
 
 from __future__ import annotations
@@ -137,10 +137,18 @@ def place_of(notice: str, words: list[str]) -> tuple[int, int]:
 
 
 def windows_of(text: str) -> list[tuple[int, int, list[str]]]:
-    """Paragraph, first word and words of every window of a text."""
+    """Paragraph, first word and words of every window of a text, and of every line shorter than a window.
+
+    A notice of few words that has a line of its own is plainest there.
+    """
     found = []
     for i, paragraph in enumerate(BLANK_LINES.split(text)):
-        words = words_of(paragraph)
+        lines = [own for own in map(words_of, paragraph.split("\n")) if own]
+        words, first = [w for own in lines for w in own], 0
+        for own in lines if len(lines) > 1 else []:
+            if len(own) < WINDOW:
+                found.append((i, first, own))
+            first += len(own)
         starts = range(0, max(1, len(words) - WINDOW + STEP), STEP)
         found += [(i, start, words[start : start + WINDOW]) for start in starts if words]
     return found
