@@ -21,11 +21,11 @@ def test_distinct_counts_equal_a_count_of_each_set(spark):
     lines = spark.createDataFrame(rows, "order_date date, category string, market string, segment string, country string, who string")
     views = [(*sorted((day(), day())), choice("abz"), choice("mn"), choice("s")) for _ in range(60)]
     sets = fs.distinct_sets(spark.createDataFrame(views, "start_date date, end_date date, category string, market string, segment string"))
-    found = fs.distinct_by_set(lines, sets, [], "who", "n").where(F.col("n") > 0)
+    found = fs.distinct_by_set(lines, sets, ["country"], "who", "n").where(F.col("n") > 0)
     expected = {}
     for start, end, *filters in views:
         for date, *values, country, who in rows:
             if date and who and start <= date <= end and all(f is None or f == v for f, v in zip(filters, values)):
-                expected.setdefault((start, end, *filters), set()).add(who)
-    got = {tuple(r[c] for c in fs.SET_COLUMNS): r["n"] for r in found.collect()}
+                expected.setdefault((start, end, *filters, country), set()).add(who)
+    got = {tuple(r[c] for c in (*fs.SET_COLUMNS, "country")): r["n"] for r in found.collect()}
     assert got == {key: len(who) for key, who in expected.items()}
