@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplake.operators import filter_sets as fs
@@ -29,3 +30,24 @@ def test_distinct_counts_equal_a_count_of_each_set(spark):
                 expected.setdefault((start, end, *filters, country), set()).add(who)
     got = {tuple(r[c] for c in (*fs.SET_COLUMNS, "country")): r["n"] for r in found.collect()}
     assert got == {key: len(who) for key, who in expected.items()}
+
+
+def test_leading_keys_equal_sums_of_each_set(spark, monkeypatch):
+    monkeypatch.setattr(fs, "KEYS_IN_GROUP", 12)
+    monkeypatch.setattr(fs, "KEYS_AT_ONCE", 5)
+    rng = random.Random(4)
+    day = lambda: dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(300))
+    choice = lambda values: rng.choice([None, *values])
+    rows = [(rng.choice([None, day(), day()]), choice("ab"), choice("mn"), choice("s"), choice(range(30)), choice(range(-5, 40))) for _ in range(900)]
+    lines = spark.createDataFrame(rows, "order_date date, category string, market string, segment string, item int, n int")
+    views = [(*sorted((day(), day())), choice("abz"), choice("mn"), choice("s")) for _ in range(50)]
+    sets = fs.distinct_sets(spark.createDataFrame(views, "start_date date, end_date date, category string, market string, segment string"))
+    amount = {"amount": F.col("n").cast("decimal(18,2)") / 4, "rows": F.lit(1)}
+    order = Window.partitionBy(*fs.SET_COLUMNS).orderBy(F.col("amount").desc_nulls_last(), "item")
+    found, expected = (
+        {tuple(r) for r in x.withColumn("rank", F.row_number().over(order)).where("rank <= 4").select(*fs.SET_COLUMNS, "item", "amount", "rows", "rank").collect()}
+        for x in (fs.leading_by_set(lines, sets, ["item"], amount, 4), fs.additive_by_set(lines, sets, ["item"], amount))
+    )
+    assert found == expected and len(found) > 100
+    groups = fs.leading_by_set(lines, sets, ["item"], amount, 1).groupBy(*fs.SET_COLUMNS).count()
+    assert groups.agg(F.avg("count")).first()[0] < 8
