@@ -51,3 +51,17 @@ def test_leading_keys_equal_sums_of_each_set(spark, monkeypatch):
     assert found == expected and len(found) > 100
     groups = fs.leading_by_set(lines, sets, ["item"], amount, 1).groupBy(*fs.SET_COLUMNS).count()
     assert groups.agg(F.avg("count")).first()[0] < 8
+
+
+def test_totals_equal_sums_of_cells(spark):
+    rng = random.Random(6)
+    days = [None, *(dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(200))]
+    rows = [(rng.choice(days), *(rng.choice([None, *x]) for x in ("ab", "mn", "s", "xy", "12345", range(-5, 40)))) for _ in range(500)]
+    lines = spark.createDataFrame(rows, "order_date date, category string, market string, segment string, country string, who string, n int")
+    views = [(*sorted(rng.sample(days[1:], 2)), *(rng.choice([None, *x]) for x in ("abz", "mn", "s"))) for _ in range(50)]
+    sets = fs.distinct_sets(spark.createDataFrame(views, "start_date date, end_date date, category string, market string, segment string"))
+    amount = {"amount": F.col("n").cast("decimal(18,2)") / 4, "rows": F.lit(1)}
+    columns = [*fs.SET_COLUMNS, "country", *amount]
+    found = fs.totals_by_set(lines, sets, ["country"], amount, "who", "people").select(*columns)
+    expected = fs.additive_by_set(lines, sets, ["country"], amount).select(*columns)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in expected.collect()} and found.count() > 50
