@@ -1,16 +1,17 @@
 """Documents that hold benchmark passages, also reworded ones.
 
-Passages of documents and of the benchmark become TF-IDF vectors over the
-telling words of the benchmark.  A randomised singular value decomposition,
-summed up over all passages in parallel, gives a latent space in which
-passages close to a benchmark item are candidates.  A candidate counts if it
-holds most of the item's words in order, or a good part of them and the words
-of the answer.
+Passages of documents and of the benchmark become TF-IDF vectors over the words
+of the benchmark.  A randomised singular value decomposition, summed up over all
+passages in parallel, gives a latent space in which every passage is compared
+with every benchmark item.  An item is found where a text holds most of its
+words in order, or where a passage is close to it in the latent space and holds
+a good part of its words in order and the words of the answer.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,17 @@ from .common import read_parquet_table, slices, stored
 WORDS = re.compile(r"\w+")
 #: Words in a passage; passages start at every half of it.
 PASSAGE = 64
-#: Up to so many of the rarest words of a benchmark passage, and half of them at most, stand for it.
-TELLING = 10
-#: A passage is looked at if it holds so many of them, or half if there are fewer.
-SHARED = 3
 COSINE = 0.5
 VERBATIM = 0.8
 REWORDED = 0.5
 ANSWER = 0.6
 POWER_STEPS = 2
+#: Directions of the latent space that the passages of all documents add to those of the benchmark.
+DIRECTIONS = 32
 #: Benchmark passages searched at once; larger benchmarks take several turns.
-ITEMS_AT_ONCE = 2000
+ITEMS_AT_ONCE = 500
+#: Half passages whose vectors are in memory at once.
+ROWS_AT_ONCE = 2048
 
 
 def words_of(text: str | None) -> list[str]:
@@ -73,11 +74,15 @@ def common_words(a: tuple | list, b: tuple | list) -> int:
 def _numbered_texts(df: DataFrame, terms: dict) -> DataFrame:
     """Texts as word numbers, -1 for every word that is not in ``terms``."""
 
+    def numbers_of(text: str | None) -> np.ndarray:
+        words = words_of(text)
+        return np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
+
     def number(batches):
         for batch in batches:
             for lo, hi in slices(batch.column(1)):
                 piece = batch.slice(lo, hi - lo)
-                numbers = [np.array([terms.get(w, -1) for w in words_of(t)], np.int32) for t in piece.column(1).to_pylist()]
+                numbers = [numbers_of(t) for t in piece.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(numbers, pa.list_(pa.int32()))], names=["doc", "words"])
 
     return df.mapInArrow(number, "doc long, words array<int>")
@@ -102,84 +107,69 @@ def _passage_frequency(numbered: DataFrame, size: int) -> dict:
     return {r["term"]: r["n"] for r in counted.collect()}
 
 
-def _telling_passages(numbered: DataFrame, telling: np.ndarray, owners: list[list[int]], needed: np.ndarray) -> DataFrame:
-    """Passages that share enough telling terms with one item: id, telling terms, and words around.
+def _halves(words: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts as rows of half a passage each, and the text of every row.
 
-    ``telling`` maps word numbers to telling terms, or to -1 (its last entry
-    serves word number -1).  ``owners`` lists the items of each telling term
-    and ``needed`` how many terms of an item must be there.
+    ``terms`` maps word numbers to terms; -1 stands for all other words.  An
+    empty row goes before each text and two follow it, so that passages and
+    the words around them never reach into another text.
     """
     half = PASSAGE // 2
-    items = np.array([i for own in owners for i in own], np.int64)
-    ends = np.cumsum([len(own) for own in owners])
-
-    def starts(at: np.ndarray) -> np.ndarray:
-        hit = np.flatnonzero(at >= 0)
-        term = at[hit]
-        count = ends[term] - np.append(0, ends)[term]
-        owner = items[np.repeat(ends[term] - np.cumsum(count), count) + np.arange(count.sum())]
-        part, term = np.repeat(hit // half, count), np.repeat(term, count)
-        # A word lies in the passage that starts in its own half and in the one before.
-        keys = np.concatenate([part, np.maximum(part - 1, 0)]) * len(needed) + np.tile(owner, 2)
-        keys = np.unique(keys * len(owners) + np.tile(term, 2)) // len(owners)
-        keys, count = np.unique(keys, return_counts=True)
-        return np.unique(keys[count >= needed[keys % len(needed)]] // len(needed)) * half
-
-    def find(batches):
-        for batch in batches:
-            rows = []
-            for doc, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = words.values.to_numpy()
-                at = telling[words]
-                if np.count_nonzero(at >= 0) < needed.min():
-                    continue
-                for start in starts(at).tolist():
-                    inside = at[start : start + PASSAGE]
-                    rows.append((doc, inside[inside >= 0], words[max(0, start - half) : start + PASSAGE + half]))
-            columns = list(zip(*rows)) or [[]] * 3
-            kinds = pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc", "terms", "words"])
-
-    return numbered.mapInArrow(find, "doc long, terms array<int>, words array<int>")
-
-
-def _vectors(rows: list, weights: np.ndarray, space: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of unit length times ``space``."""
-    out = np.zeros((len(rows), space.shape[1]))
-    for i, row in enumerate(rows):
-        term, n = np.unique(row, return_counts=True)
-        value = n * weights[term]
-        out[i] = value @ space[term] / max(np.linalg.norm(value), 1e-12)
+    lengths = np.diff(words.offsets.to_numpy())
+    rows = -(-lengths // half) + 3
+    starts = (np.cumsum(rows) - rows + 1) * half
+    out = np.full(rows.sum() * half, -1, np.int32)
+    out[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)] = terms[words.flatten().to_numpy()]
+    return out.reshape(-1, half), np.repeat(np.arange(len(lengths)), rows)
+
+
+def _sums(halves: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sum of the terms' vectors for each row."""
+    order = np.argsort(-np.count_nonzero(halves >= 0, axis=1), kind="stable")
+    # Terms come first in each row, and rows with most terms first, so that other words take no time.
+    columns = np.sort(halves[order], axis=1)[:, ::-1].T.copy()
+    sums = np.zeros((len(halves), vectors.shape[1]), vectors.dtype)
+    for column, held in zip(columns, np.count_nonzero(columns >= 0, axis=1)):
+        sums[:held] += vectors[column[:held]]
+    out = np.empty_like(sums)
+    out[order] = sums
     return out
 
 
-def latent_space(passages: DataFrame, items: list, weights: np.ndarray, rank: int, seed: int = 11) -> np.ndarray:
-    """Orthonormal directions (terms by rank) that hold most of the passages' TF-IDF matrix.
+def latent_space(numbered: DataFrame, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, seed: int = 11) -> np.ndarray:
+    """Orthonormal directions (terms by rank) of the benchmark's items and of most of the passages' TF-IDF matrix.
 
-    Each power step multiplies by the matrix and its transpose; tasks add up
-    their own passages, and only sums of fixed size reach the driver.  The
-    benchmark's passages are part of the matrix.
+    Each power step multiplies by the matrix of all passages and its transpose;
+    tasks add up their own passages, and only sums of fixed size reach the
+    driver.  As the items lie in the space, none is farther from a passage there
+    than it is by all terms.
     """
-    space = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(weights), rank)))[0]
-
-    def transposed(rows: list, space: np.ndarray) -> np.ndarray:
-        out = np.zeros_like(space)
-        for row, image in zip(rows, _vectors(rows, weights, space)):
-            term, n = np.unique(row, return_counts=True)
-            value = n * weights[term]
-            out[term] += np.outer(value / max(np.linalg.norm(value), 1e-12), image)
-        return out
-
+    size = len(weights)
+    space = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, min(size, DIRECTIONS))))[0]
+    shape = "term long, image array<double>"
     for _ in range(POWER_STEPS):
+        vectors = (weights[:, None] * space).astype(np.float32)
 
-        def partial(batches, space=space):
-            total = np.zeros_like(space)
+        def partial(batches, vectors=vectors):
+            total = np.zeros((size, vectors.shape[1]))
             for batch in batches:
-                total += transposed([x.values.to_numpy() for x in batch.column(0)], space)
+                halves, _ = _halves(batch.column(0), terms)
+                for lo in range(0, len(halves), ROWS_AT_ONCE):
+                    part = halves[max(0, lo - 1) : lo + ROWS_AT_ONCE + 1]
+                    own = _sums(part, vectors)
+                    # A row lies in the passage that starts with it and in the one before.
+                    image = 2 * own
+                    image[1:] += own[:-1]
+                    image[:-1] += own[1:]
+                    inside = slice(min(lo, 1), min(lo, 1) + ROWS_AT_ONCE)
+                    row, column = np.nonzero(part[inside] >= 0)
+                    term = part[inside][row, column].astype(np.uint16)
+                    order = np.argsort(term, kind="stable")
+                    seen, first = np.unique(term[order], return_index=True)
+                    if len(seen):
+                        total[seen] += np.add.reduceat(image[inside][row[order]], first)
             used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], names=["term", "image"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], names=["term", "image"])
 
         def add(batches):
             totals: dict = {}
@@ -190,13 +180,11 @@ def latent_space(passages: DataFrame, items: list, weights: np.ndarray, rank: in
                 [pa.array(list(totals), pa.int64()), pa.array(list(totals.values()), pa.list_(pa.float64()))], names=["term", "image"]
             )
 
-        shape = "term long, image array<double>"
-        sums = passages.select("terms").mapInArrow(partial, shape).repartition("term").mapInArrow(add, shape)
-        image = transposed(items, space) * max(1, len(items))
-        for row in sums.collect():
-            image[row["term"]] += row["image"]
+        image = items.T @ (items @ space)
+        for row in numbered.select("words").mapInArrow(partial, shape).repartition("term").mapInArrow(add, shape).collect():
+            image[row["term"]] += weights[row["term"]] * np.array(row["image"])
         space = np.linalg.qr(image)[0]
-    return space
+    return np.linalg.qr(np.hstack([items.T, space]))[0]
 
 
 def leaks(
@@ -226,46 +214,62 @@ def leaks(
     return best.select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "share", "answer_found")
 
 
+def _least_product(words: tuple, weights: np.ndarray, held: np.ndarray) -> float:
+    """The least TF-IDF product of an item and any text that holds VERBATIM of its words."""
+    needed = next(n for n in range(len(words) + 1) if n / len(words) >= VERBATIM)
+    squares = np.sort([weights[w] ** 2 for w in words if held[w]])
+    return float(squares[:needed].sum()) if needed <= len(squares) else np.inf
+
+
 def _leaks_of(numbered: DataFrame, frequency: dict, pieces: list[tuple]) -> DataFrame:
-    """Matches of benchmark passages, given and searched as word numbers."""
+    """Matches of benchmark passages, given and searched as word numbers, among all passages of all texts."""
     shape = "doc long, item long, share double, answer_found boolean"
-    # Words that no document holds can't help to find an item.
-    held = [{w for w in words if frequency[w]} for _, words, _ in pieces]
-    rarest = [sorted(own, key=lambda w: (frequency[w], w))[: min(TELLING, -(-len(own) // 2))] for own in held]
-    chosen = sorted({w for own in rarest for w in own})
+    chosen = sorted({w for _, words, reply in pieces for w in words + reply})
     if not chosen:
         return numbered.sparkSession.createDataFrame([], shape)
-    telling = np.full(len(frequency), -1, np.int32)
-    telling[chosen] = np.arange(len(chosen))
-    owners: list[list[int]] = [[] for _ in chosen]
-    for i, own in enumerate(rarest):
-        for word in own:
-            owners[telling[word]].append(i)
-    weights = np.log1p((1 + frequency[-1]) / (1 + np.array([frequency[w] for w in chosen])))
-    items = [x[x >= 0] for x in (telling[list(words)] for _, words, _ in pieces)]
-    needed = np.array([max(1, min(SHARED, -(-len(own) // 2))) for own in rarest])
-    passages = stored(_telling_passages(numbered, telling, owners, needed), "passages")
-    space = latent_space(passages, items, weights, min(len(chosen), len(items) + 16))
-    latent = _vectors(items, weights, space)
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+    terms = np.full(len(frequency), -1, np.int32)
+    terms[chosen] = np.arange(len(chosen))
+    pieces = [(item, *(tuple(terms[list(part)].tolist()) for part in parts)) for item, *parts in pieces]
+    counts = np.array([frequency[w] for w in chosen])
+    weights = np.log1p((1 + frequency[-1]) / (1 + counts))
+    # Words that no document holds can't help to find an item.
+    items = np.array([np.bincount(words, minlength=len(chosen)) for _, words, _ in pieces]) * weights * (counts > 0)
+    space = latent_space(numbered, terms, items, weights)
+    vectors = (weights[:, None] * space).astype(np.float32)
+    latent = (items @ space).T.astype(np.float32)
+    least_near = COSINE * np.linalg.norm(latent, axis=0)
+    # A little less, for products are rounded.
+    least_whole = np.array([0.999 * _least_product(words, weights, counts > 0) for _, words, _ in pieces], np.float32)
+
+    def candidates(halves: np.ndarray):
+        """Row, item and nearness of passages that are near an item or, with the words around, may hold it whole."""
+        for lo in range(1, len(halves) - 2, ROWS_AT_ONCE):
+            own = _sums(halves[lo - 1 : lo + ROWS_AT_ONCE + 2], vectors)
+            product = own @ latent
+            inside = product[1:-2] + product[2:-1]
+            size = np.linalg.norm(own[1:-2] + own[2:-1], axis=1, keepdims=True)
+            near = (inside >= size * least_near) & (inside > 0)
+            inside += product[:-3]
+            inside += product[3:]
+            row, item = np.nonzero(near | (inside >= least_whole))
+            yield from zip((row + lo).tolist(), item.tolist(), near[row, item].tolist())
 
     def check(batches):
         for batch in batches:
             rows = []
-            vectors = _vectors([x.values.to_numpy() for x in batch.column(1)], weights, space)
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-            for i, j in zip(*np.nonzero(vectors @ latent.T >= COSINE)):
-                item, words, reply = pieces[j]
-                around = batch.column(2)[int(i)].as_py()
+            halves, texts = _halves(batch.column(1), terms)
+            for row, i, near in candidates(halves):
+                item, words, reply = pieces[i]
+                around = halves[row - 1 : row + 3][texts[row - 1 : row + 3] == texts[row]].ravel().tolist()
                 share = common_words(words, around) / len(words)
                 answered = bool(reply) and common_words(reply, around) >= ANSWER * len(reply)
-                if share >= VERBATIM or share >= REWORDED and answered:
-                    rows.append((batch.column(0)[int(i)].as_py(), item, share, answered))
+                if share >= VERBATIM or near and share >= REWORDED and answered:
+                    rows.append((batch.column(0)[int(texts[row])].as_py(), item, share, answered))
             columns = list(zip(*rows)) or [[]] * 4
             kinds = pa.int64(), pa.int64(), pa.float64(), pa.bool_()
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc", "item", "share", "answer_found"])
 
-    return passages.mapInArrow(check, shape)
+    return numbered.mapInArrow(check, shape)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
